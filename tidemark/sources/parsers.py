@@ -58,16 +58,18 @@ def read_stop_words(words: DataFrame, word: str = "word") -> DataFrame:
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def parse_set_records(lines: DataFrame, line: str = "line", side: str | None = "side") -> Parsed:
+def parse_set_records(lines: DataFrame, line: str = "line", side: str | None = "side",
+                      carry: list[str] | tuple = ()) -> Parsed:
     """``id element element ...`` lines to ``(side, id, elements)``.
 
     Blank lines are skipped. The line is trimmed and split on runs of white space; the
     first token is the id, the rest are integer elements, kept as the sorted distinct
     set. A line with a token that is not a 64-bit integer goes to the quarantine.
+    ``carry`` names extra columns passed through unchanged, such as a row key.
     """
     trimmed = trim_whitespace(F.col(line))
     tokens = F.split(trimmed, WHITESPACE_RUN)
-    keep = [F.col(side)] if side else []
+    keep = ([F.col(side)] if side else []) + [F.col(c) for c in carry]
     staged = lines.where(trimmed != "").select(*keep, F.col(line).alias("raw_line"), tokens.alias("tokens"))
     valid = F.forall("tokens", lambda t: t.rlike(_INTEGER) & t.try_cast("long").isNotNull())
     longs = F.transform("tokens", lambda t: t.try_cast("long"))
