@@ -48,3 +48,11 @@ def percent_text(rate: Column, digits: int = 2) -> Column:
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is zero or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def step_score(col: Column, upper_bounds: list[float], scores: list[int], otherwise: int) -> Column:
+    """Step function with inclusive upper bounds: the first ``col <= bound`` picks its score."""
+    expr = None
+    for bound, score in zip(upper_bounds, scores, strict=True):
+        expr = (F.when(col <= bound, score) if expr is None else expr.when(col <= bound, score))
+    return (expr.otherwise(otherwise) if expr is not None else F.lit(otherwise)).cast("int")

@@ -16,3 +16,21 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def report_sections(sections: dict[str, DataFrame]) -> DataFrame:
+    """Several results as one table of ``(section, record)``, each row as JSON text.
+
+    Built as a single plan, so a scan or shuffle shared by several sections can be
+    reused by Spark instead of being run once per section.
+    """
+    from pyspark.sql import functions as F
+
+    parts = [
+        df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("record"))
+        for name, df in sections.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
