@@ -128,3 +128,12 @@ shared AS (
 SELECT ua AS user_a, ub AS user_b, round_even(i / (sa.n + sb.n - i) * 1e6, 0) / 1e6 AS similarity
 FROM shared JOIN sizes sa ON sa.user_id = ua JOIN sizes sb ON sb.user_id = ub
 WHERE i * 2 >= sa.n + sb.n - i"""
+
+CHECKIN_PROBABILITY_JOB_SQL = _CHECKINS_SQL + r""",
+n AS (SELECT user_id, loc_id, count(*) AS n FROM checkins GROUP BY ALL),
+p AS (SELECT loc_id, user_id, n / sum(n) OVER (PARTITION BY user_id) AS probability FROM n),
+fmt AS (SELECT *, regexp_replace(regexp_replace(printf('%.4f', round_even(probability * 1e4, 0) / 1e4), '0+$', ''),
+                               '\.$', '.0') AS ptxt FROM p)
+SELECT row_number() OVER (ORDER BY loc_id, probability DESC, user_id)::BIGINT AS line_no,
+       '"' || loc_id || '"' || chr(9) || '"' || user_id || ',' || ptxt || '"' AS line
+FROM fmt"""

@@ -227,11 +227,17 @@ def run_top_terms_per_year_job(spark: SparkSession, root: str, k: int = 3) -> Da
 # Runs of Unicode white space, in RE2 syntax.
 WHITESPACE_RE2 = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 
-_HEADLINE_TERMS_SQL = f"""
-WITH h AS (
-  SELECT row_number() OVER () AS hid, substr(line, 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text
-  FROM headline_lines WHERE strpos(line, ',') > 0
-), pieces AS (
+def _headline_terms_sql(one_per_text: bool = False) -> str:
+    source = (
+        "SELECT row_number() OVER () AS hid, year, text FROM (SELECT DISTINCT substr(line, 1, 4) AS year,"
+        " substr(line, strpos(line, ',') + 1) AS text FROM headline_lines WHERE strpos(line, ',') > 0)"
+        if one_per_text else
+        "SELECT row_number() OVER () AS hid, substr(line, 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text"
+        " FROM headline_lines WHERE strpos(line, ',') > 0"
+    )
+    return f"""
+WITH h AS ({source}),
+pieces AS (
   SELECT hid, year, unnest(regexp_split_to_array(text, '{WHITESPACE_RE2}')) AS term FROM h
 ), sw AS (
   SELECT DISTINCT regexp_replace(word, '^{WHITESPACE_RE2}|{WHITESPACE_RE2}$', '', 'g') AS term FROM stop_words
@@ -240,6 +246,10 @@ WITH h AS (
   WHERE term <> '' AND term NOT IN (SELECT term FROM sw)
 )"""
 
+
+_HEADLINE_TERMS_SQL = _headline_terms_sql()
+
+
 DOCUMENT_TERMS_SQL = _HEADLINE_TERMS_SQL + "\nSELECT year, term FROM doc_terms"
 
 TERM_FREQUENCY_SQL = _HEADLINE_TERMS_SQL + "\nSELECT year, term, count(*)::BIGINT AS tf FROM doc_terms GROUP BY year, term"
@@ -274,3 +284,25 @@ SELECT word FROM (
   SELECT unnest(regexp_split_to_array(lower(line), '[\\t\\n\\x{{0b}}\\f\\r \\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}*$&#/"'',.:;?!\\[\\](){{}}<>~\\-_]+')) AS word
   FROM headline_lines
 ) WHERE regexp_matches(word, '^[a-z]')"""
+
+TOP_TERMS_PER_YEAR_JOB_SQL = f"""
+WITH top AS ({TOP_TERMS_SQL}),
+lines AS (
+  SELECT year, year || chr(9) || string_agg(
+           term || ',' || regexp_replace(regexp_replace(printf('%.6f', weight), '0+$', ''), '\\.$', '.0'),
+           ';' ORDER BY rank) AS line
+  FROM top GROUP BY year)
+SELECT row_number() OVER (ORDER BY year)::BIGINT AS line_no, line FROM lines"""
+
+SIMILAR_HEADLINES_SQL = _headline_terms_sql(one_per_text=True) + """,
+sizes AS (SELECT hid, year, count(*) AS n FROM doc_terms GROUP BY hid, year),
+shared AS (
+  SELECT a.hid AS ha, b.hid AS hb, count(*) AS i FROM doc_terms a
+  JOIN doc_terms b ON a.year = b.year AND a.term = b.term AND a.hid < b.hid GROUP BY ALL
+),
+texts AS (SELECT hid, text FROM h)
+SELECT sa.year, least(ta.text, tb.text) AS text_a, greatest(ta.text, tb.text) AS text_b,
+       round_even(i / (sa.n + sb.n - i) * 1e6, 0) / 1e6 AS similarity
+FROM shared JOIN sizes sa ON sa.hid = ha JOIN sizes sb ON sb.hid = hb
+JOIN texts ta ON ta.hid = ha JOIN texts tb ON tb.hid = hb
+WHERE i * 5 >= (sa.n + sb.n - i) * 4"""
