@@ -109,7 +109,7 @@ def orient_seat_routes(seats: DataFrame) -> DataFrame:
 
     The source position is taken at the scan; a repeated row keeps its first position.
     """
-    positioned = seats.select(*SEAT_COLUMNS, source_position().alias("pos"))
+    positioned = seats.select(*SEAT_COLUMNS, source_position(seats).alias("pos"))
     first = positioned.groupBy(*SEAT_COLUMNS).agg(F.min("pos").alias("pos"))
     inbound = F.coalesce(F.col("in_out") == "I", F.lit(False))
     return first.orderBy("pos").select(
@@ -189,7 +189,7 @@ def source_batches(spark: SparkSession, table: DataFrame, max_batches: int = 4)
     Batches follow the scan's input splits; only the list of split starts (one entry per
     split) is brought to the driver to cut it into at most ``max_batches`` runs.
     """
-    positioned = table.withColumn("pos", source_position())
+    positioned = table.withColumn("pos", source_position(table))
     splits = sorted(
         (r["file"], r["block"])
         for r in positioned.select("pos.file", "pos.block").distinct().collect()

@@ -40,19 +40,32 @@ def read_lines(spark: SparkSession, path: str, column: str = "line", min_partiti
     return df
 
 
-def source_position() -> Column:
-    """A sortable position of each row in its source files, captured at the scan.
+def source_position(df: DataFrame | None = None) -> Column:
+    """A sortable position of each row in its source, captured at the scan.
 
-    Within one file, splits are ordered by start offset and rows inside a split by
-    the scan's own counter, so ordering by this struct restores file order.
+    For file scans it is (file, split start, row counter): within one file, splits
+    are ordered by start offset and rows inside a split by the scan's own counter, so
+    ordering by this struct restores file order. Sources without file metadata (such
+    as in-memory rows) fall back to the row counter alone.
     """
+    counter = F.monotonically_increasing_id().alias("row")
+    if df is not None and not _has_file_metadata(df):
+        return F.struct(F.lit("").alias("file"), F.lit(0).cast("long").alias("block"), counter)
     return F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+        counter,
     )
 
 
+def _has_file_metadata(df: DataFrame) -> bool:
+    try:
+        df.select("_metadata.file_path").schema
+        return True
+    except Exception:
+        return False
+
+
 def with_source_order(df: DataFrame, column: str = "source_pos") -> DataFrame:
-    """Add the row's source position; use directly on a file scan."""
-    return df.withColumn(column, source_position())
+    """Add the row's source position; use directly on a scan."""
+    return df.withColumn(column, source_position(df))
