@@ -25,6 +25,8 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str =
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row global aggregate to every row.
 
-    A global aggregate has exactly one row by construction, so broadcasting it is safe.
+    The aggregate runs once as a scalar subquery and its values reach every task as
+    constants, so no join of any kind is planned.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    packed = one_row.select(F.struct(*one_row.columns).alias("scalars")).scalar()
+    return df.withColumns({c: packed.getField(c) for c in one_row.columns})

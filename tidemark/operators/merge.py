@@ -36,11 +36,14 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def merge(self, batch: DataFrame, batch_no: int, order: Column | None = None) -> None:
-        """Upsert one batch. Within the batch, the row latest in ``order`` wins a key."""
-        staged = batch.withColumn(ORDER, order if order is not None else F.lit(0)).withColumn(
-            BATCH, F.lit(int(batch_no)).cast("long")
-        )
+    def merge(self, batch: DataFrame, batch_no: int, order: str | Column | None = None) -> None:
+        """Upsert one batch. Within the batch, the row latest in ``order`` wins a key; a
+        column named by ``order`` is used for ordering only and not stored."""
+        position = F.col(order) if isinstance(order, str) else order
+        staged = batch.withColumn(ORDER, position if position is not None else F.lit(0))
+        if isinstance(order, str):
+            staged = staged.drop(order)
+        staged = staged.withColumn(BATCH, F.lit(int(batch_no)).cast("long"))
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

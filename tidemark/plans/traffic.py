@@ -212,9 +212,9 @@ def merge_revisions(spark: SparkSession, table: DataFrame, columns: list[str], k
     target = KeyedTable(spark, target_path, keys)
     batches = source_batches(spark, table)
     for number, batch in enumerate(batches):
-        target.merge(batch.select(*columns, "pos"), number, order=F.col("pos"))
+        target.merge(batch.select(*columns, "pos"), number, order="pos")
     if batches:
-        target.merge(batches[-1].select(*columns, "pos"), len(batches) - 1, order=F.col("pos"))
+        target.merge(batches[-1].select(*columns, "pos"), len(batches) - 1, order="pos")
     return target.read([*columns])
 
 
