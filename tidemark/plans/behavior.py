@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import percent_text, round_half_even, safe_ratio, step_score
+from tidemark.functions.sketches import approx_distinct
 from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.common import report_sections
@@ -44,7 +45,7 @@ SEGMENT_RECENCY_ONLY = "Needing Attention"
 SEGMENT_NEITHER = "About to Sleep"
 
 # Below this estimated number of distinct values an exact count is cheap and is used.
-EXACT_DISTINCT_BELOW = 10_000
+EXACT_DISTINCT_BELOW = 1_000
 
 
 def _ntz(value: str) -> Column:
@@ -79,22 +80,24 @@ def dataset_profile(events: DataFrame) -> DataFrame:
     ).withColumn("days", (F.datediff("max_date", "min_date") + 1).cast("long"))
 
 
-def dataset_profile_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def dataset_profile_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """One row of estimated distinct users, items and categories.
 
-    A first pass estimates all three with sketches. Columns estimated below
-    ``EXACT_DISTINCT_BELOW`` are then counted exactly, which is cheap at that size and
-    removes the sketch's error on small counts; the others keep the estimate.
+    One pass estimates all three with sketches merged map-side, so no distinct values
+    are shuffled. A column whose estimate is below ``EXACT_DISTINCT_BELOW`` is then
+    counted exactly, which is cheap at that size and removes the sketch's error on
+    small counts; the others keep the estimate from the first pass.
     """
     cols = {"users": "user_id", "items": "item_id", "categories": "category_id"}
-    estimate = events.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in cols.items()]).first()
-    aggs = [
-        (F.count_distinct(c) if estimate[name] < EXACT_DISTINCT_BELOW else F.approx_count_distinct(c, rsd))
-        .cast("long")
-        .alias(name)
-        for name, c in cols.items()
-    ]
-    return events.agg(*aggs)
+    estimate = events.agg(*[approx_distinct(c, lg_config_k).alias(name) for name, c in cols.items()]).first()
+    small = [name for name in cols if estimate[name] < EXACT_DISTINCT_BELOW]
+    if small:
+        exact = events.agg(*[F.count_distinct(cols[name]).alias(name) for name in small])
+    else:
+        exact = events.sparkSession.range(1)
+    return exact.select(*[
+        (F.col(name) if name in small else F.lit(estimate[name])).cast("long").alias(name) for name in cols
+    ])
 
 
 def events_per_user(events: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import decimal_text, round_half_even
+from tidemark.functions.sketches import approx_distinct
 from tidemark.functions.text import distinct_terms, words
 from tidemark.operators.broadcast import join_small, with_scalars
 from tidemark.operators.ordering import number_rows
@@ -23,8 +24,8 @@ from tidemark.sources.parsers import parse_headline_lines, read_stop_words
 from tidemark.sources.sinks import write_numbered_lines
 from tidemark.sources.tables import read_lines, read_table
 
-# Relative standard deviation of the year-count estimate in the approximate variant.
-APPROX_YEARS_RSD = 0.01
+# Sketch size (log2 of buckets) for the year-count estimate in the approximate variant.
+APPROX_YEARS_LG_K = 12
 
 
 def document_terms(headlines: DataFrame, stop_terms: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def inverse_period_frequency(tf: DataFrame) -> DataFrame:
     )
 
 
-def inverse_period_frequency_approx(terms: DataFrame, rsd: float = APPROX_YEARS_RSD) -> DataFrame:
+def inverse_period_frequency_approx(terms: DataFrame, lg_config_k: int = APPROX_YEARS_LG_K) -> DataFrame:
     """Like ``inverse_period_frequency`` with the years per term estimated by a sketch.
 
     The per-term sketches are merged map-side, so the raw term rows are shuffled once
     as compact sketches instead of being grouped twice; N stays exact.
     """
-    per_term = terms.groupBy("term").agg(F.approx_count_distinct("year", rsd).alias("years"))
+    per_term = terms.groupBy("term").agg(approx_distinct("year", lg_config_k).alias("years"))
     n_years = terms.agg(F.count_distinct("year").alias("n_years"))
     return with_scalars(per_term, n_years).select(
         "term", F.col("years").cast("long").alias("years"), F.log10(F.col("n_years") / F.col("years")).alias("idf")
@@ -88,9 +89,9 @@ def top_terms(weights: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("year", "rank", "term", round_half_even(F.col("weight"), 6).alias("weight"))
 
 
-def top_terms_approx(terms: DataFrame, tf: DataFrame, k: int = 3, rsd: float = APPROX_YEARS_RSD) -> DataFrame:
+def top_terms_approx(terms: DataFrame, tf: DataFrame, k: int = 3, lg_config_k: int = APPROX_YEARS_LG_K) -> DataFrame:
     """Top k terms per year with the years per term estimated."""
-    idf = inverse_period_frequency_approx(terms, rsd).select("term", "idf")
+    idf = inverse_period_frequency_approx(terms, lg_config_k).select("term", "idf")
     weights = tf.join(idf, "term").select("year", "term", (F.col("tf") * F.col("idf")).alias("weight"))
     return top_terms(weights, k)
 
