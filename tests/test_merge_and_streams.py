@@ -64,10 +64,10 @@ def test_stream_ingest_resumes_exactly_once(spark, tmp_path):
     source = str(tmp_path / "source")
     _event_file(spark, source, [(1, 10, 1, "pv", "2017-11-26 10:00:00"), (1, 10, 1, "pv", "2017-11-26 10:00:00"),
                                 (2, 11, 1, "pv", "1970-01-01 00:00:00")])
-    out, quarantine, checkpoint = (str(tmp_path / p) for p in ("events", "quarantine", "checkpoint"))
-    incremental.ingest_event_stream(incremental.read_stream(spark, source), out, quarantine, checkpoint)
+    out, checkpoint = str(tmp_path / "events"), str(tmp_path / "checkpoint")
+    incremental.ingest_event_stream(incremental.read_stream(spark, source), out, checkpoint)
     _event_file(spark, source, [(3, 12, 1, "fav", "2017-12-03 23:59:59")])
-    table = incremental.ingest_event_stream(incremental.read_stream(spark, source), out, quarantine, checkpoint)
+    table = incremental.ingest_event_stream(incremental.read_stream(spark, source), out, checkpoint)
     assert table.count() == 3
-    assert spark.read.parquet(quarantine).count() == 1
+    assert spark.read.parquet(out).where(F.col("status") == "quarantine").count() == 1
     assert table.where(F.col("date") == dt.date(2017, 12, 3)).count() == 1

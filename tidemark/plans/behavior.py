@@ -329,34 +329,40 @@ def daily_activity(events: DataFrame) -> DataFrame:
 # ---- ingest ----------------------------------------------------------------------------------------
 
 
-def validate_events(raw: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> tuple[DataFrame, DataFrame]:
-    """Split raw events into accepted rows (inside the window, a known behaviour, with
-    ``date``) and rejected rows with their raw values and the reason."""
-    ts = F.col("event_time")
-    in_range = (ts >= _ntz(start)) & (ts < _ntz(end))
-    known = F.col("behavior").isin(*BEHAVIORS)
-    ok = F.coalesce(in_range & known, F.lit(False))
-    accepted = raw.where(ok).withColumn("date", F.to_date(ts))
-    reason = F.when(~F.coalesce(in_range, F.lit(False)), "outside window").otherwise("unknown behavior")
-    rejected = raw.where(~ok).withColumn("reason", reason)
-    return accepted, rejected
+EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "event_time", "date"]
+ACCEPTED = "status=accepted"
+QUARANTINE = "status=quarantine"
 
 
-EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "event_time", "date"]
+def classify_events(raw: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
+    """Every raw event with ``status`` (``accepted`` or ``quarantine``), ``date`` for
+    accepted rows, and ``reason`` for quarantined ones: outside the window or an
+    unknown behaviour."""
+    ts = F.col("event_time")
+    in_range = F.coalesce((ts >= _ntz(start)) & (ts < _ntz(end)), F.lit(False))
+    ok = in_range & F.coalesce(F.col("behavior").isin(*BEHAVIORS), F.lit(False))
+    return raw.select(
+        "user_id", "item_id", "category_id", "behavior", "event_time",
+        F.when(ok, F.to_date(ts)).alias("date"),
+        F.when(~in_range, "outside window").when(~ok, "unknown behavior").alias("reason"),
+        F.when(ok, "accepted").otherwise("quarantine").alias("status"),
+    )
 
 
-def ingest_events(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write accepted events as a table partitioned by date and rejected ones to a
-    quarantine; return the written table.
+def ingest_events(raw: DataFrame, out_path: str) -> DataFrame:
+    """Write accepted events partitioned by date under ``status=accepted`` and rejected
+    ones under ``status=quarantine`` in one pass; return the accepted table.
 
     Each task writes its own rows into the date folders, so no shuffle is needed and a
     busy day is spread over as many files as there are tasks.
     """
-    accepted, rejected = validate_events(raw)
-    write_table(accepted.select(*EVENT_COLUMNS), table_path, partition_by=["date"])
-    write_table(rejected, quarantine_path)
-    spark = raw.sparkSession
-    return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
+    write_table(classify_events(raw), out_path, partition_by=["status", "date"])
+    return read_accepted_events(raw.sparkSession, out_path)
+
+
+def read_accepted_events(spark: SparkSession, out_path: str) -> DataFrame:
+    table = spark.read.option("basePath", f"{out_path}/{ACCEPTED}").parquet(f"{out_path}/{ACCEPTED}")
+    return table.select(*EVENT_COLUMNS[:-1], F.col("date").cast("date").alias("date"))
 
 
 # ---- whole jobs over a folder of tables -------------------------------------------------------
@@ -460,8 +466,7 @@ def run_daily_activity(spark, root):
 
 
 def run_ingest_shop_events(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "shop-events")
-    return ingest_events(read_table(spark, root, "shop_events"), f"{work}/events", f"{work}/quarantine")
+    return ingest_events(read_table(spark, root, "shop_events"), new_work_dir(spark, "shop-events"))
 
 
 def shopper_profile(ev: DataFrame) -> DataFrame:

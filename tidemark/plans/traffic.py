@@ -174,47 +174,46 @@ def demand_vs_capacity(traffic: DataFrame, seats: DataFrame) -> DataFrame:
 # ---- ingest and upserts ---------------------------------------------------------------------
 
 
-def ingest_monthly(raw: DataFrame, columns: list[str], table_path: str, quarantine_path: str) -> DataFrame:
-    """Collapse exact repeats, add ``month`` and write the clean table; rows whose label
-    cannot be read go to the quarantine with their raw values. Returns the written table."""
-    rows = raw.select(*columns).distinct().withColumn("month", month_from_label(F.col("month_label")))
-    write_table(rows.where(F.col("month").isNotNull()).select("month", *columns), table_path)
-    write_table(rows.where(F.col("month").isNull()).drop("month"), quarantine_path)
-    return raw.sparkSession.read.parquet(table_path)
+CLEAN = "status=clean"
+QUARANTINE = "status=quarantine"
 
 
-def source_batches(spark: SparkSession, table: DataFrame, max_batches: int = 4) -> list[DataFrame]:
-    """Split a scanned table into consecutive batches in source order.
+def ingest_monthly(raw: DataFrame, columns: list[str], out_path: str) -> DataFrame:
+    """Collapse exact repeats, add ``month`` and write the clean table with its quarantine.
 
-    Batches follow the scan's input splits; only the list of split starts (one entry per
-    split) is brought to the driver to cut it into at most ``max_batches`` runs.
+    One pass writes both: rows whose label can be read go under ``status=clean`` and the
+    others, with their raw values and a null month, under ``status=quarantine``. Returns
+    the clean table as written.
     """
-    positioned = table.withColumn("pos", source_position(table))
-    splits = sorted(
-        (r["file"], r["block"])
-        for r in positioned.select("pos.file", "pos.block").distinct().collect()
-    )
-    per_batch = max(1, -(-len(splits) // max_batches))
-    batches = []
-    for i in range(0, len(splits), per_batch):
-        run = splits[i:i + per_batch]
-        cond = F.lit(False)
-        for file, block in run:
-            cond = cond | ((F.col("pos.file") == file) & (F.col("pos.block") == block))
-        batches.append(positioned.where(cond))
-    return batches
-
-
-def merge_revisions(spark: SparkSession, table: DataFrame, columns: list[str], keys: list[str],
+    rows = raw.select(*columns).distinct().withColumn("month", month_from_label(F.col("month_label")))
+    status = F.when(F.col("month").isNull(), "quarantine").otherwise("clean")
+    write_table(rows.select("month", *columns, status.alias("status")), out_path, partition_by=["status"])
+    return raw.sparkSession.read.parquet(f"{out_path}/{CLEAN}").select("month", *columns)
+
+
+def delivery_batches(files: list[str], max_batches: int = 4) -> list[list[str]]:
+    """Group the files of a table, in name order, into at most ``max_batches`` consecutive
+    deliveries; each delivery is applied as one batch."""
+    ordered = sorted(files)
+    size = max(1, -(-len(ordered) // max_batches))
+    return [ordered[i:i + size] for i in range(0, len(ordered), size)]
+
+
+def merge_revisions(spark: SparkSession, batches: list[list[str]], columns: list[str], keys: list[str],
                     target_path: str) -> DataFrame:
-    """Apply the table as consecutive batches to a keyed target, latest row per key
-    winning, then re-apply the last batch (a no-op) and return the target."""
+    """Apply each delivery (a list of files) in turn to a keyed target; within a delivery
+    the row latest in file order wins a key. The last delivery is then applied again,
+    which changes nothing, and the target is returned."""
     target = KeyedTable(spark, target_path, keys)
-    batches = source_batches(spark, table)
-    for number, batch in enumerate(batches):
-        target.merge(batch.select(*columns, "pos"), number, order="pos")
+
+    def load(files: list[str]) -> DataFrame:
+        scan = spark.read.parquet(*files)
+        return scan.select(*columns, source_position(scan).alias("pos"))
+
+    for number, files in enumerate(batches):
+        target.merge(load(files), number, order="pos")
     if batches:
-        target.merge(batches[-1].select(*columns, "pos"), len(batches) - 1, order="pos")
+        target.merge(load(batches[-1]), len(batches) - 1, order="pos")
     return target.read([*columns])
 
 
@@ -270,22 +269,21 @@ def run_demand_vs_capacity_by_port(spark, root):
 
 
 def run_ingest_city_pair_traffic(spark, root):
-    work = new_work_dir(spark, "traffic-ingest")
-    return ingest_monthly(_traffic(spark, root), TRAFFIC_COLUMNS, f"{work}/traffic", f"{work}/quarantine")
+    return ingest_monthly(_traffic(spark, root), TRAFFIC_COLUMNS, new_work_dir(spark, "traffic-ingest"))
 
 
 def run_ingest_flight_seats(spark, root):
-    work = new_work_dir(spark, "seats-ingest")
-    return ingest_monthly(_seats(spark, root), SEAT_COLUMNS, f"{work}/seats", f"{work}/quarantine")
+    return ingest_monthly(_seats(spark, root), SEAT_COLUMNS, new_work_dir(spark, "seats-ingest"))
 
 
 def run_merge_traffic_revisions(spark, root):
-    return merge_revisions(spark, _traffic(spark, root), TRAFFIC_COLUMNS, TRAFFIC_KEY,
-                           new_work_dir(spark, "traffic-target"))
+    batches = delivery_batches(_traffic(spark, root).inputFiles())
+    return merge_revisions(spark, batches, TRAFFIC_COLUMNS, TRAFFIC_KEY, new_work_dir(spark, "traffic-target"))
 
 
 def run_merge_seat_revisions(spark, root):
-    return merge_revisions(spark, _seats(spark, root), SEAT_COLUMNS, SEAT_KEY, new_work_dir(spark, "seats-target"))
+    batches = delivery_batches(_seats(spark, root).inputFiles())
+    return merge_revisions(spark, batches, SEAT_COLUMNS, SEAT_KEY, new_work_dir(spark, "seats-target"))
 
 
 def route_traffic(traffic: DataFrame, seats: DataFrame) -> DataFrame:

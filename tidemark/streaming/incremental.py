@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.broadcast import join_small
 from tidemark.operators.merge import KeyedTable
-from tidemark.plans.behavior import EVENT_COLUMNS, in_window, validate_events
+from tidemark.plans.behavior import EVENT_COLUMNS, classify_events, in_window
 from tidemark.plans.checkins import probability_from_counts
 from tidemark.functions.numeric import safe_ratio
 from tidemark.functions.text import distinct_terms
@@ -70,18 +70,19 @@ def maintain_aggregate(aggregated: DataFrame, keys: list[str], target_path: str,
 # ---- jobs ---------------------------------------------------------------------------------------
 
 
-def ingest_event_stream(events: DataFrame, table_path_out: str, quarantine_path: str, checkpoint: str) -> DataFrame:
-    """Write in-window events with a known behaviour to a date-partitioned table and the
-    rest to a quarantine, exactly once, and return the table written so far."""
-    accepted, rejected = validate_events(events)
-    spark = events.sparkSession
+def ingest_event_stream(events: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
+    """Write in-window events with a known behaviour under ``status=accepted``, partitioned
+    by date, and the rest under ``status=quarantine``, exactly once through the file
+    sink's commit log; return the accepted table written so far."""
     _drain(
-        accepted.select(*EVENT_COLUMNS).writeStream.format("parquet").partitionBy("date").option("path", table_path_out),
-        f"{checkpoint}/events",
+        classify_events(events).writeStream.format("parquet").partitionBy("status", "date").option("path", out_path),
+        checkpoint,
+    )
+    spark = events.sparkSession
+    written = spark.read.parquet(out_path)
+    return written.where(F.col("status") == "accepted").select(
+        *EVENT_COLUMNS[:-1], F.col("date").cast("date").alias("date")
     )
-    _drain(rejected.writeStream.format("parquet").option("path", quarantine_path), f"{checkpoint}/quarantine")
-    schema = accepted.select(*EVENT_COLUMNS).schema
-    return spark.read.schema(schema).parquet(table_path_out).select(*EVENT_COLUMNS)
 
 
 def behavior_totals_stream(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -140,8 +141,7 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def run_shop_events_stream_ingest(spark, root):
     work = new_work_dir(spark, "event-stream")
-    return ingest_event_stream(_stream(spark, root, "shop_events"), f"{work}/events", f"{work}/quarantine",
-                               f"{work}/checkpoint")
+    return ingest_event_stream(_stream(spark, root, "shop_events"), f"{work}/events", f"{work}/checkpoint")
 
 
 def run_behavior_totals_stream(spark, root):
