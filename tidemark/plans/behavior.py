@@ -16,7 +16,7 @@ from tidemark.functions.numeric import percent_text, round_half_even, safe_ratio
 from tidemark.functions.sketches import approx_distinct
 from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.topk import top_k_per_group
-from tidemark.plans.common import report_sections
+from tidemark.plans.common import materialize, report_sections
 from tidemark.session import new_work_dir
 from tidemark.sources.sinks import write_table
 from tidemark.sources.tables import read_table
@@ -235,9 +235,15 @@ def purchase_frequency(events: DataFrame) -> DataFrame:
 
 def recency_frequency(events: DataFrame) -> DataFrame:
     """Per buyer: days from the last purchase date to the day after the latest purchase
-    overall (always >= 1), and the number of purchases."""
-    per_buyer = purchases(events).groupBy("user_id").agg(
-        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("frequency")
+    overall (always >= 1), and the number of purchases.
+
+    The per-buyer table (one row per buyer) is written once to the shared folder, so
+    the anchor date, the scores and their means all read it instead of scanning the
+    event log again.
+    """
+    per_buyer = materialize(
+        purchases(events).groupBy("user_id").agg(F.max("date").alias("last_date"), F.count(F.lit(1)).alias("frequency")),
+        "buyers",
     )
     anchor = per_buyer.agg(F.date_add(F.max("last_date"), 1).alias("anchor"))
     return with_scalars(per_buyer, anchor).select(
