@@ -298,6 +298,18 @@ def segment_conversion(events: DataFrame) -> DataFrame:
     ).withColumn("pv_to_buy", safe_ratio(F.col("buy"), F.col("pv")))
 
 
+def category_conversion(events: DataFrame) -> DataFrame:
+    """Per item category: events by behaviour, distinct buyers, and purchases per view
+    (null without views). Shows which categories turn browsing into purchases."""
+    return events.groupBy("category_id").agg(
+        F.count_if(_is("pv")).alias("views"),
+        F.count_if(_is("cart")).alias("carts"),
+        F.count_if(_is("fav")).alias("favs"),
+        F.count_if(_is("buy")).alias("purchases"),
+        F.count_distinct(F.when(_is("buy"), F.col("user_id"))).alias("buyers"),
+    ).withColumn("pv_to_buy", safe_ratio(F.col("purchases"), F.col("views")))
+
+
 # ---- activity per user ------------------------------------------------------------------------
 
 
@@ -463,6 +475,10 @@ def run_segment_conversion(spark, root):
     return segment_conversion(events(spark, root))
 
 
+def run_category_conversion(spark, root):
+    return category_conversion(events(spark, root))
+
+
 def run_activity_per_user(spark, root):
     return activity_per_user(events(spark, root))
 
@@ -641,6 +657,14 @@ a AS (SELECT date, count_if(behavior = 'pv')::BIGINT AS views, count_if(behavior
 SELECT date, views, purchases, users, views / users AS views_per_user, purchases / users AS purchases_per_user
 FROM a WHERE views > 0 AND purchases > 0"""
 
+CATEGORY_CONVERSION_SQL = _EVENTS_SQL + """
+SELECT category_id, count_if(behavior = 'pv')::BIGINT AS views, count_if(behavior = 'cart')::BIGINT AS carts,
+       count_if(behavior = 'fav')::BIGINT AS favs, count_if(behavior = 'buy')::BIGINT AS purchases,
+       count(DISTINCT CASE WHEN behavior = 'buy' THEN user_id END)::BIGINT AS buyers,
+       CASE WHEN count_if(behavior = 'pv') = 0 THEN NULL
+            ELSE count_if(behavior = 'buy') / count_if(behavior = 'pv') END AS pv_to_buy
+FROM ev GROUP BY category_id"""
+
 INGEST_SHOP_EVENTS_SQL = _EVENTS_SQL + """
 SELECT user_id, item_id, category_id, behavior, event_time, date FROM ev
 WHERE behavior IN ('pv', 'cart', 'fav', 'buy')"""

@@ -96,6 +96,20 @@ def top_terms_approx(terms: DataFrame, tf: DataFrame, k: int = 3, lg_config_k: i
     return top_terms(weights, k)
 
 
+def term_trend(tf: DataFrame) -> DataFrame:
+    """``(year, term, tf, prev_tf, change)``: each term's headline count in a year against
+    the calendar year before (0 when it was absent then), to spot rising topics.
+
+    The previous year comes from an equi-join of the counts with themselves shifted by
+    one year, so no window has to hold a term's whole history.
+    """
+    previous = tf.select(
+        (F.col("year").cast("int") + 1).cast("string").alias("year"), "term", F.col("tf").alias("prev_tf")
+    )
+    joined = tf.join(previous, ["year", "term"], "left").withColumn("prev_tf", F.coalesce("prev_tf", F.lit(0)))
+    return joined.select("year", "term", "tf", "prev_tf", (F.col("tf") - F.col("prev_tf")).alias("change"))
+
+
 def extract_words(lines: DataFrame, line: str = "line") -> DataFrame:
     """Lower-case words of free text lines, repeats kept."""
     return lines.select(F.explode(words(F.col(line))).alias("word"))
@@ -191,6 +205,10 @@ def run_top_terms_approx(spark: SparkSession, root: str, k: int = 3) -> DataFram
     return top_terms_approx(terms, term_frequency(terms), k)
 
 
+def run_term_trend(spark: SparkSession, root: str) -> DataFrame:
+    return term_trend(_tf(spark, root))
+
+
 def run_extract_words(spark: SparkSession, root: str) -> DataFrame:
     return extract_words(read_table(spark, root, "headline_lines"))
 
@@ -271,6 +289,11 @@ ranked AS (SELECT year, term, weight,
                   row_number() OVER (PARTITION BY year ORDER BY weight DESC, term ASC) AS rank FROM w)
 SELECT year, rank::INTEGER AS rank, term, round_even(weight * 1e6, 0) / 1e6 AS weight FROM ranked WHERE rank <= 3"""
 
+TERM_TREND_SQL = _HEADLINE_TERMS_SQL + """,
+tf AS (SELECT year, term, count(*)::BIGINT AS tf FROM doc_terms GROUP BY year, term)
+SELECT a.year, a.term, a.tf, coalesce(b.tf, 0)::BIGINT AS prev_tf, (a.tf - coalesce(b.tf, 0))::BIGINT AS change
+FROM tf a LEFT JOIN tf b ON b.term = a.term AND TRY_CAST(b.year AS INTEGER) + 1 = TRY_CAST(a.year AS INTEGER)"""
+
 PARSE_HEADLINE_LINES_SQL = """
 SELECT substr(line, 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text
 FROM headline_lines WHERE strpos(line, ',') > 0"""

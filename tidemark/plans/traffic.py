@@ -8,11 +8,11 @@ Exact repeated rows (re-sent data) count once wherever the analysis says so.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.months import month_from_label
-from tidemark.functions.numeric import round_half_even
+from tidemark.functions.numeric import round_half_even, safe_ratio
 from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.merge import KeyedTable
 from tidemark.plans.common import report_sections
@@ -141,6 +141,21 @@ def route_competition(seats: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("airline").alias("airlines"), F.sum("max_seats").alias("max_seats"))
 
 
+def airline_route_share(seats: DataFrame) -> DataFrame:
+    """Per month, directed nonstop route and airline: seats offered and the airline's
+    share of all seats on that route that month.
+
+    The route total is a window over the per-airline rows of one route-month, so each
+    window partition holds at most one row per airline.
+    """
+    rows = seats.where((F.col("stops") == 0) & (F.instr("route", "-") > 0)).select(*SEAT_COLUMNS).distinct()
+    per_airline = rows.select("month_label", "airline", "max_seats", *_route_ends()).groupBy(
+        "month_label", "city1", "city2", "airline"
+    ).agg(F.sum("max_seats").alias("max_seats"))
+    route_total = F.sum("max_seats").over(Window.partitionBy("month_label", "city1", "city2"))
+    return per_airline.withColumn("share", safe_ratio(F.col("max_seats"), route_total))
+
+
 def _demand_by_port(traffic: DataFrame, seats: DataFrame) -> DataFrame:
     demand = (
         traffic.select(*TRAFFIC_COLUMNS).distinct()
@@ -260,6 +275,10 @@ def run_route_competition(spark, root):
     return route_competition(_seats(spark, root))
 
 
+def run_airline_route_share(spark, root):
+    return airline_route_share(_seats(spark, root))
+
+
 def run_demand_vs_capacity(spark, root):
     return demand_vs_capacity(_traffic(spark, root), _seats(spark, root))
 
@@ -376,6 +395,15 @@ SELECT month_label, split_part(route, '-', 1) AS city1, reverse(split_part(rever
        count(DISTINCT airline)::BIGINT AS airlines, sum(max_seats)::BIGINT AS max_seats
 FROM {_S} WHERE stops = 0 AND strpos(route, '-') > 0 GROUP BY ALL"""
 
+AIRLINE_ROUTE_SHARE_SQL = f"""
+WITH a AS (
+  SELECT month_label, split_part(route, '-', 1) AS city1, reverse(split_part(reverse(route), '-', 1)) AS city2,
+         airline, sum(max_seats)::BIGINT AS max_seats
+  FROM {_S} WHERE stops = 0 AND strpos(route, '-') > 0 GROUP BY ALL)
+SELECT *, CASE WHEN sum(max_seats) OVER (PARTITION BY month_label, city1, city2) = 0 THEN NULL
+               ELSE max_seats / sum(max_seats) OVER (PARTITION BY month_label, city1, city2) END AS share
+FROM a"""
+
 _DEMAND_SQL = f"""
 WITH d AS (SELECT month_label, home_port, sum(passengers_total) AS passengers FROM {_T} GROUP BY ALL),
 c AS (SELECT month_label, home_city AS home_port, sum(max_seats) AS max_seats FROM {_S} GROUP BY ALL),
