@@ -102,6 +102,27 @@ def test_revisions_in_later_deliveries_win(spark, tmp_path):
     assert got == [("A", 2, None), ("B", 9, 0.0)]
 
 
+def test_published_csv_layouts_read_into_the_tables(spark, tmp_path):
+    traffic_csv = tmp_path / "city_pairs.csv"
+    traffic_csv.write_text(
+        "Month,AustralianPort,ForeignPort,Country,Passengers_In,Freight_In_(tonnes),Mail_In_(tonnes),"
+        "Passengers_Out,Freight_Out_(tonnes),Mail_Out_(tonnes),Passengers_Total\n"
+        "Jan-85,Adelaide,Auckland,New Zealand,1513,46.066,0,1393,21.606,0,2906\n"
+        "Feb-85,Adelaide,Auckland,New Zealand,n/a,,0,1000,1.5,0,1000\n")
+    t = traffic.read_traffic_csv(spark, str(traffic_csv))
+    assert t.dtypes == [(c, {"string": "string", "long": "bigint", "double": "double"}[k])
+                        for c, k in traffic.TRAFFIC_TYPES.items()]
+    rows = [(r["month_label"], r["passengers_in"], r["freight_in"], r["year"], r["month_num"]) for r in t.collect()]
+    assert rows == [("Jan-85", 1513, 46.066, 1985, 1), ("Feb-85", None, None, 1985, 2)]
+    seats_csv = tmp_path / "seats.csv"
+    seats_csv.write_text(
+        "Month,In_Out,Australian_City,International_City,Airline,Route,Port_Country,Stops,All_Flights,Max_Seats,"
+        "Year,Month_num\nSep-03,I,Adelaide,Singapore,AL,SIN-ADL,Singapore,0,30,6000,2003,9\n")
+    s = traffic.read_seats_csv(spark, str(seats_csv))
+    assert [tuple(r) for r in s.collect()] == [
+        ("Sep-03", "I", "Adelaide", "Singapore", "AL", "SIN-ADL", "Singapore", 0, 30, 6000, 2003, 9)]
+
+
 def test_route_ends_and_orientation(spark):
     seats = spark.createDataFrame([
         ("Jan-22", None, "H", "F", "AL", "AAA-BBB-CCC", "X", 0, 1, 100, 2022, 1),

@@ -18,7 +18,7 @@ from tidemark.operators.merge import KeyedTable
 from tidemark.plans.common import report_sections
 from tidemark.session import new_work_dir
 from tidemark.sources.sinks import write_table
-from tidemark.sources.tables import read_table, source_position
+from tidemark.sources.tables import read_csv_table, read_table, source_position
 
 TRAFFIC_COLUMNS = [
     "month_label", "home_port", "foreign_port", "country", "passengers_in", "passengers_out",
@@ -30,10 +30,59 @@ SEAT_COLUMNS = [
 ]
 MEASURES = [("passenger", "passengers"), ("freight", "freight"), ("mail", "mail")]
 
+TRAFFIC_TYPES = {
+    "month_label": "string", "home_port": "string", "foreign_port": "string", "country": "string",
+    "passengers_in": "long", "passengers_out": "long", "freight_in": "double", "freight_out": "double",
+    "mail_in": "double", "mail_out": "double", "passengers_total": "long", "year": "long", "month_num": "long",
+}
+SEAT_TYPES = {
+    "month_label": "string", "in_out": "string", "home_city": "string", "foreign_city": "string",
+    "airline": "string", "route": "string", "port_country": "string", "stops": "long", "all_flights": "long",
+    "max_seats": "long", "year": "long", "month_num": "long",
+}
+
+# Column headers of the published monthly CSV files and the names used here.
+TRAFFIC_CSV_HEADERS = {
+    "Month": "month_label", "AustralianPort": "home_port", "ForeignPort": "foreign_port", "Country": "country",
+    "Passengers_In": "passengers_in", "Freight_In_(tonnes)": "freight_in", "Mail_In_(tonnes)": "mail_in",
+    "Passengers_Out": "passengers_out", "Freight_Out_(tonnes)": "freight_out", "Mail_Out_(tonnes)": "mail_out",
+    "Passengers_Total": "passengers_total", "Year": "year", "Month_num": "month_num",
+}
+SEAT_CSV_HEADERS = {
+    "Month": "month_label", "In_Out": "in_out", "Australian_City": "home_city", "International_City": "foreign_city",
+    "Airline": "airline", "Route": "route", "Port_Country": "port_country", "Stops": "stops",
+    "All_Flights": "all_flights", "Max_Seats": "max_seats", "Year": "year", "Month_num": "month_num",
+}
+
 TRAFFIC_KEY = ["month_label", "home_port", "foreign_port"]
 SEAT_KEY = ["month_label", "airline", "home_city", "foreign_city", "in_out", "route"]
 
 
+def _typed_csv(spark: SparkSession, path: str, headers: dict[str, str], types: dict[str, str]) -> DataFrame:
+    raw = read_csv_table(spark, path, rename=headers)
+    month = month_from_label(F.col("month_label"))
+    derived = {"year": F.year(month), "month_num": F.month(month)}
+    cols = []
+    for name, kind in types.items():
+        value = F.col(name) if name in raw.columns else derived.get(name, F.lit(None))
+        cols.append(value.cast(kind).alias(name) if kind == "string" else value.try_cast(kind).alias(name))
+    return raw.select(*cols)
+
+
+def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly city-pair traffic from the published CSV layout, in the table's names and types.
+
+    Every field is read as text (no inference pass) and cast; a value that does not
+    parse becomes null. Year and month number come from the month label when absent.
+    """
+    return _typed_csv(spark, path, TRAFFIC_CSV_HEADERS, TRAFFIC_TYPES)
+
+
+def read_seats_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly seat capacity from the published CSV layout, in the table's names and types."""
+    return _typed_csv(spark, path, SEAT_CSV_HEADERS, SEAT_TYPES)
+
+
 def _direction(inbound: Column, outbound: Column) -> Column:
     """``IN`` if inbound is larger, ``OUT`` if smaller, else ``SAME``; a missing side is ``SAME``."""
     missing = inbound.isNull() | outbound.isNull() | F.isnan(inbound) | F.isnan(outbound)

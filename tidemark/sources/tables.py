@@ -20,12 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_csv_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, rename: dict[str, str] | None = None
 ) -> DataFrame:
-    """Headered CSV scan: with an explicit schema when given, otherwise with inferred types.
+    """Headered CSV scan, with an explicit schema when given, otherwise every column as text.
 
+    No inference pass is made over the data; callers cast the text columns they need.
     ``rename`` maps source headers to column names, e.g. ``{"Month": "month_label"}``.
     """
     reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    if schema is not None:
+        reader = reader.schema(schema)
     df = reader.csv(path)
     if rename:
         df = df.withColumnsRenamed({k: v for k, v in rename.items() if k in df.columns})
