@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.session import new_work_dir
+from tidemark.operators.stage import materialize
 
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
-
-    Used to cut lineage and to freeze values that must not change when a plan branch
-    is recomputed, such as generated row keys.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+__all__ = ["materialize", "report_sections"]
 
 
 def report_sections(sections: dict[str, DataFrame]) -> DataFrame:
