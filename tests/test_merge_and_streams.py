@@ -24,6 +24,17 @@ def test_latest_row_wins_and_replays_are_idempotent(spark, tmp_path):
     assert first == again == [("a", None, 3), ("b", "x", 5), ("c", "y", 7)]
 
 
+def test_compaction_keeps_the_resolved_rows(spark, tmp_path):
+    schema = "k string, v long"
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    for i in range(3):
+        table.merge(spark.createDataFrame([("a", i), (f"k{i}", i)], schema), i)
+    compacted = table.compact(str(tmp_path / "c"), 2)
+    compacted.merge(spark.createDataFrame([("a", 9)], schema), 3)
+    assert sorted(tuple(r) for r in compacted.read(["k", "v"]).collect()) == [
+        ("a", 9), ("k0", 0), ("k1", 1), ("k2", 2)]
+
+
 def _event_file(spark, path, rows):
     spark.createDataFrame(
         [(u, i, c, b, dt.datetime.fromisoformat(t)) for u, i, c, b, t in rows],

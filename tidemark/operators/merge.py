@@ -64,3 +64,14 @@ class KeyedTable:
             .select(*self.keys, "latest.*")
         )
         return latest.select(*(columns or [c for c in raw.columns if c not in (BATCH, ORDER)]))
+
+    def compact(self, path: str, batch_no: int) -> KeyedTable:
+        """Write the resolved rows as one batch of a new table at ``path`` and return it.
+
+        ``batch_no`` should be the last batch merged here, so batches merged into the new
+        table afterwards still win. Reading the new table scans one row per key instead
+        of every batch ever merged.
+        """
+        compacted = KeyedTable(self.spark, path, self.keys)
+        compacted.merge(self.read(), batch_no)
+        return compacted
