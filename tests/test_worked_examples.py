@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.plans import behavior, checkins, similarity, terms, traffic
 from tidemark.sources import parse_checkin_lines, parse_headline_lines, parse_set_records, read_stop_words
