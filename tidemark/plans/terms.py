@@ -128,7 +128,11 @@ def similar_headlines(headlines: DataFrame, stop_terms: DataFrame, tau: float =
         "term",
         "left_anti",
     )
-    pairs = jaccard_pairs(members, None, tau, key="hid", element="term", block=["year"])
+    # A headline's term set is bounded by its line, so it is gathered as an array for
+    # verifying candidate pairs.
+    sets = members.groupBy("hid").agg(F.collect_set("term").alias("term"))
+    pairs = jaccard_pairs(members, None, tau, key="hid", element="term", block=["year"], deduplicate=False,
+                          sets=sets)
     texts = distinct_headlines.select("hid", "year", "text")
     joined = (
         pairs.join(texts.withColumnsRenamed({"hid": "key_a", "text": "t1"}), "key_a")
