@@ -102,6 +102,7 @@ def test_revisions_in_later_deliveries_win(spark, tmp_path):
 
 
 def test_published_csv_layouts_read_into_the_tables(spark, tmp_path):
+    # Made-up rows in the published column layout; the figures are invented for the test.
     traffic_csv = tmp_path / "city_pairs.csv"
     traffic_csv.write_text(
         "Month,AustralianPort,ForeignPort,Country,Passengers_In,Freight_In_(tonnes),Mail_In_(tonnes),"
