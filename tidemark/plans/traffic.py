@@ -127,10 +127,10 @@ def monthly_country_averages(traffic: DataFrame) -> DataFrame:
     """Per country, each measure summed (nulls as 0) and divided by the inclusive number
     of calendar months from the first to the last month of the whole table, so months
     without rows count as zero; rounded to two places."""
-    rows = traffic.select(*TRAFFIC_COLUMNS).distinct().withColumn("month", month_from_label(F.col("month_label")))
-    span = rows.agg(
-        (F.months_between(F.max("month"), F.min("month")).cast("long") + 1).alias("span")
-    )
+    rows = traffic.select(*TRAFFIC_COLUMNS).distinct()
+    # Repeats cannot move the first or last month, so the span reads only the labels.
+    months = traffic.select(month_from_label(F.col("month_label")).alias("month"))
+    span = months.agg((F.months_between(F.max("month"), F.min("month")).cast("long") + 1).alias("span"))
     cols = [f"{m}_{d}" for _, m in MEASURES for d in ("in", "out")]
     sums = rows.groupBy("country").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in cols])
     return with_scalars(sums, span).select(
