@@ -45,12 +45,11 @@ def test_stream_drains_to_batch_result(spark, sf001, name, sql):
     assert_same_rows(df, sf001, sql)
 
 
-def test_reference_sql_on_odd_rows(spark, data_root):
+@pytest.mark.parametrize(("module", "name"), list(_cases()))
+def test_reference_sql_on_odd_rows(spark, data_root, module, name):
     """Nulls, repeated rows and repeated keys do not change the agreement."""
     root = f"{data_root}/odd"
     if not os.path.isdir(root):
         pytest.skip("no odd-row tables beside the scale folders")
-    for module, name in [(traffic, "flow_direction"), (traffic, "direction_counts"), (behavior, "rf_segments"),
-                         (similarity, "jaccard_join"), (checkins, "checkin_probability"), (terms, "top_terms")]:
-        df = getattr(module, f"run_{name}")(spark, root)
-        assert_same_rows(df, root, getattr(module, f"{name.upper()}_SQL"))
+    df = getattr(module, f"run_{name}")(spark, root)
+    assert_same_rows(df, root, getattr(module, f"{name.upper()}_SQL"))
