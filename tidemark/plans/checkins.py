@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import decimal_text, round_half_even
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.setjoin import jaccard_pairs
-from tidemark.session import new_work_dir
 from tidemark.sources.parsers import parse_checkin_lines
 from tidemark.sources.sinks import write_numbered_lines
 from tidemark.sources.tables import read_lines, read_table
@@ -92,13 +91,6 @@ def run_similar_checkin_users(spark: SparkSession, root: str, tau: float = 0.5)
     return similar_checkin_users(_checkins(spark, root), tau)
 
 
-def run_checkin_probability_job(spark: SparkSession, root: str) -> DataFrame:
-    """The end-to-end job fed from the check-in table, written as text to a fresh folder first."""
-    work = new_work_dir(spark, "checkin-job")
-    read_table(spark, root, "checkin_lines").select("line").write.text(f"{work}/input")
-    return checkin_probability_report(spark, f"{work}/input", f"{work}/report")
-
-
 # ---- reference SQL (DuckDB) over the raw tables ------------------------------------------
 
 _CHECKINS_SQL = r"""
@@ -129,11 +121,3 @@ SELECT ua AS user_a, ub AS user_b, round_even(i / (sa.n + sb.n - i) * 1e6, 0) /
 FROM shared JOIN sizes sa ON sa.user_id = ua JOIN sizes sb ON sb.user_id = ub
 WHERE i * 2 >= sa.n + sb.n - i"""
 
-CHECKIN_PROBABILITY_JOB_SQL = _CHECKINS_SQL + r""",
-n AS (SELECT user_id, loc_id, count(*) AS n FROM checkins GROUP BY ALL),
-p AS (SELECT loc_id, user_id, n / sum(n) OVER (PARTITION BY user_id) AS probability FROM n),
-fmt AS (SELECT *, regexp_replace(regexp_replace(printf('%.4f', round_even(probability * 1e4, 0) / 1e4), '0+$', ''),
-                               '\.$', '.0') AS ptxt FROM p)
-SELECT row_number() OVER (ORDER BY loc_id, probability DESC, user_id)::BIGINT AS line_no,
-       '"' || loc_id || '"' || chr(9) || '"' || user_id || ',' || ptxt || '"' AS line
-FROM fmt"""

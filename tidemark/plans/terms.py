@@ -235,16 +235,6 @@ def top_terms_per_year(spark: SparkSession, input_path: str, output_path: str, s
     return numbered
 
 
-def run_top_terms_per_year_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The end-to-end job fed from the headline and stop-word tables, written to a fresh folder."""
-    from tidemark.session import new_work_dir
-
-    work = new_work_dir(spark, "top-terms-job")
-    read_table(spark, root, "headline_lines").select("line").write.text(f"{work}/headlines")
-    read_table(spark, root, "stop_words").select("word").write.text(f"{work}/stopwords")
-    return top_terms_per_year(spark, f"{work}/headlines", f"{work}/report", f"{work}/stopwords", k)
-
-
 # ---- reference SQL (DuckDB) over the raw tables ------------------------------------------
 
 # Runs of Unicode white space, in RE2 syntax.
@@ -313,15 +303,6 @@ SELECT word FROM (
   FROM headline_lines
 ) WHERE regexp_matches(word, '^[a-z]')"""
 
-TOP_TERMS_PER_YEAR_JOB_SQL = f"""
-WITH top AS ({TOP_TERMS_SQL}),
-lines AS (
-  SELECT year, year || chr(9) || string_agg(
-           term || ',' || regexp_replace(regexp_replace(printf('%.6f', weight), '0+$', ''), '\\.$', '.0'),
-           ';' ORDER BY rank) AS line
-  FROM top GROUP BY year)
-SELECT row_number() OVER (ORDER BY year)::BIGINT AS line_no, line FROM lines"""
-
 SIMILAR_HEADLINES_SQL = _headline_terms_sql(one_per_text=True) + """,
 sizes AS (SELECT hid, year, count(*) AS n FROM doc_terms GROUP BY hid, year),
 shared AS (
