@@ -48,11 +48,21 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering one only where none is set."""
+    """The session's shared checkpoint folder.
+
+    It is read from ``spark.checkpoint.dir``. A local session without one gets a fresh
+    local folder; a cluster session without one is an error, since a machine-local
+    folder would not be visible to other executors or survive their loss.
+    """
     sc = spark.sparkContext
     value = _configured_checkpoint_dir(spark)
     if value is None:
-        # A session without a checkpoint folder is a local one; clusters name a shared folder.
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs write their tables, checkpoints and streams there"
+            )
+        # Only a local session (a laptop or a test) gets a folder of its own.
         value = tempfile.mkdtemp(prefix="tidemark-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(value)
