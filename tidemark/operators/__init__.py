@@ -3,15 +3,18 @@
 from tidemark.operators.broadcast import join_small, with_scalars
 from tidemark.operators.merge import KeyedTable
 from tidemark.operators.ordering import number_rows
-from tidemark.operators.setjoin import element_frequency, explode_sets, jaccard_pairs, rarity_rank
+from tidemark.operators.setjoin import element_frequency, explode_sets, grid_split, jaccard_pairs, rarity_rank
+from tidemark.operators.stage import materialize
 from tidemark.operators.topk import top_k_per_group
 
 __all__ = [
     "KeyedTable",
     "element_frequency",
     "explode_sets",
+    "grid_split",
     "jaccard_pairs",
     "join_small",
+    "materialize",
     "number_rows",
     "rarity_rank",
     "top_k_per_group",
