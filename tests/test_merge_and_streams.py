@@ -82,3 +82,27 @@ def test_stream_ingest_resumes_exactly_once(spark, tmp_path):
     assert table.count() == 3
     assert spark.read.parquet(out).where(F.col("status") == "quarantine").count() == 1
     assert table.where(F.col("date") == dt.date(2017, 12, 3)).count() == 1
+
+
+def _lines_file(spark, path, lines):
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_text_streams_resume_and_count_new_lines(spark, tmp_path):
+    # Made-up headline and check-in lines arriving in two files.
+    heads, stops = str(tmp_path / "heads"), spark.createDataFrame([("the",)], "term string")
+    _lines_file(spark, heads, ["20200101,a b", "20200102,a the", "no comma"])
+    tf_args = (str(tmp_path / "tf"), str(tmp_path / "tf-checkpoint"))
+    incremental.term_frequency_stream(incremental.read_stream(spark, heads), stops, *tf_args)
+    _lines_file(spark, heads, ["20200103,a", "20210101,b"])
+    tf = incremental.term_frequency_stream(incremental.read_stream(spark, heads), stops, *tf_args)
+    assert sorted(tuple(r) for r in tf.collect()) == [("2020", "a", 3), ("2020", "b", 1), ("2021", "b", 1)]
+
+    visits = str(tmp_path / "visits")
+    _lines_file(spark, visits, ["u1,l1,t", "u1,l2,t"])
+    cp_args = (str(tmp_path / "cp"), str(tmp_path / "cp-checkpoint"))
+    incremental.checkin_probability_stream(incremental.read_stream(spark, visits), *cp_args)
+    _lines_file(spark, visits, ["U1 , L1", "u2,l2,t", ""])
+    probs = incremental.checkin_probability_stream(incremental.read_stream(spark, visits), *cp_args)
+    got = sorted((r["loc_id"], r["user_id"], round(r["probability"], 6)) for r in probs.collect())
+    assert got == [("l1", "u1", 0.666667), ("l2", "u1", 0.333333), ("l2", "u2", 1.0)]
