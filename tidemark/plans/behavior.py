@@ -276,7 +276,12 @@ def rf_segments(events: DataFrame) -> DataFrame:
 
 def segment_shares(events: DataFrame) -> DataFrame:
     """Buyers per segment and their percentage of all buyers."""
-    per_segment = rf_segments(events).groupBy("segment").agg(F.count(F.lit(1)).alias("users"))
+    return shares_of_segments(rf_segments(events))
+
+
+def shares_of_segments(segments: DataFrame) -> DataFrame:
+    """Buyers per segment and their percentage of all buyers, from ``rf_segments`` rows."""
+    per_segment = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("users"))
     total = per_segment.agg(F.sum("users").alias("total"))
     return with_scalars(per_segment, total).select(
         "segment", "users", (F.col("users") * F.lit(100.0) / F.col("total")).alias("pct")
@@ -508,15 +513,17 @@ def shopper_profile(ev: DataFrame) -> DataFrame:
 
 def shopper_rfm_funnel(ev: DataFrame) -> DataFrame:
     """The second shopper analysis in one job: conversion rates, behaviour totals, funnel,
-    repurchase, purchase frequency, recency/frequency segments and activity per user."""
+    repurchase, purchase frequency, recency/frequency segments and activity per user.
+    The segments are computed once and feed both their own section and the shares."""
+    segments = rf_segments(ev)
     return report_sections({
         "user_conversion": user_conversion(behavior_matrix(ev)),
         "behavior_totals": behavior_totals(ev),
         "funnel": funnel(ev),
         "repurchase_rate": repurchase_rate(ev),
         "purchase_frequency": purchase_frequency(ev),
-        "rf_segments": rf_segments(ev),
-        "segment_shares": segment_shares(ev),
+        "rf_segments": segments,
+        "segment_shares": shares_of_segments(segments),
         "activity_per_user": activity_per_user(ev),
         "daily_activity": daily_activity(ev),
     })
