@@ -7,7 +7,7 @@ from tidemark.sources.parsers import (
     parse_set_records,
     read_stop_words,
 )
-from tidemark.sources.sinks import write_numbered_lines, write_table
+from tidemark.sources.sinks import write_lines, write_numbered_lines, write_table
 from tidemark.sources.tables import (
     read_csv_table,
     read_lines,
@@ -29,6 +29,7 @@ __all__ = [
     "source_position",
     "table_path",
     "with_source_order",
+    "write_lines",
     "write_numbered_lines",
     "write_table",
 ]
