@@ -397,102 +397,164 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dataset_profile(spark, root):
+    """One row: exact distinct users, items and categories, first and last date, days spanned.
+    Reads its input from the tables in ``root``.
+    """
     return dataset_profile(events(spark, root))
 
 
 def run_dataset_profile_approx(spark, root):
+    """One row of estimated distinct users, items and categories. Reads its input from the tables
+    in ``root``.
+    """
     return dataset_profile_approx(events(spark, root))
 
 
 def run_interaction_stats(spark, root):
+    """Mean and median events per active user. Reads its input from the tables in ``root``."""
     return interaction_stats(events(spark, root))
 
 
 def run_interaction_stats_approx(spark, root):
+    """Mean and approximate median of events per active user, rank error about 1/accuracy. Reads
+    its input from the tables in ``root``.
+    """
     return interaction_stats_approx(events(spark, root))
 
 
 def run_category_breadth(spark, root):
+    """Distinct categories per user. Reads its input from the tables in ``root``."""
     return category_breadth(events(spark, root))
 
 
 def run_category_breadth_buy(spark, root):
+    """Distinct categories each buyer purchased from, over the window's purchases. Reads its input
+    from the tables in ``root``.
+    """
     return category_breadth(purchases(events(spark, root)))
 
 
 def run_item_popularity(spark, root):
+    """Events per (behavior, item). Reads its input from the tables in ``root``."""
     return item_popularity(events(spark, root))
 
 
 def run_top_items(spark, root, k: int = 10):
+    """The ten most frequent items for each behaviour, ties by the smaller item id. Reads its input
+    from the tables in ``root``.
+    """
     return top_items(events(spark, root), k)
 
 
 def run_top_categories(spark, root, k: int = 10):
+    """The ten most frequent categories for each behaviour, ties by the smaller category id. Reads
+    its input from the tables in ``root``.
+    """
     return top_categories(events(spark, root), k)
 
 
 def run_behavior_matrix(spark, root):
+    """Per-user event counts for each behaviour, zero-filled. Reads its input from the tables in ``root``."""
     return behavior_matrix(events(spark, root))
 
 
 def run_behavior_totals(spark, root):
+    """Events per behaviour type over the window. Reads its input from the tables in ``root``."""
     return behavior_totals(events(spark, root))
 
 
 def run_user_conversion(spark, root):
+    """Per-user rates: views to intent ``(cart+fav+eps)/(pv+eps)``, intent to buy
+    ``buy/(cart+fav)`` (0 without intent) and views to buy ``(buy+eps)/(pv+eps)``. Reads its
+    input from the tables in ``root``.
+    """
     return user_conversion(behavior_matrix(events(spark, root)))
 
 
 def run_user_conversion_percent(spark, root):
+    """The per-user rates as percentage text with two decimals, e.g. ``50.00%``. Reads its input
+    from the tables in ``root``.
+    """
     return user_conversion_percent(behavior_matrix(events(spark, root)))
 
 
 def run_funnel(spark, root):
+    """Three stages counted in events: page views, cart or favourite, purchases; each as a
+    percentage of page views, null when there are none. Reads its input from the tables in
+    ``root``.
+    """
     return funnel(events(spark, root))
 
 
 def run_daily_funnel(spark, root):
+    """The funnel for each date having any event. Reads its input from the tables in ``root``."""
     return daily_funnel(events(spark, root))
 
 
 def run_repurchase_rate(spark, root):
+    """Buyers, buyers with more than one purchase row, and their ratio. Reads its input from the
+    tables in ``root``.
+    """
     return repurchase_rate(events(spark, root))
 
 
 def run_purchase_frequency(spark, root):
+    """Mean and median purchases per buyer. Reads its input from the tables in ``root``."""
     return purchase_frequency(events(spark, root))
 
 
 def run_recency_frequency(spark, root):
+    """Per buyer: days from the last purchase date to the day after the latest purchase overall
+    (always >= 1), and the number of purchases. Reads its input from the tables in ``root``.
+    """
     return recency_frequency(events(spark, root))
 
 
 def run_rf_segments(spark, root):
+    """Recency and frequency scores per buyer and the segment from comparing each score strictly
+    with its mean over all buyers. Reads its input from the tables in ``root``.
+    """
     return rf_segments(events(spark, root))
 
 
 def run_segment_shares(spark, root):
+    """Buyers per segment and their percentage of all buyers. Reads its input from the tables in ``root``."""
     return segment_shares(events(spark, root))
 
 
 def run_segment_conversion(spark, root):
+    """Per segment: buyers, their events by behaviour over the whole log, and buy / pv. Reads its
+    input from the tables in ``root``.
+    """
     return segment_conversion(events(spark, root))
 
 
 def run_category_conversion(spark, root):
+    """Per item category: events by behaviour, distinct buyers, and purchases per view (null
+    without views). Shows which categories turn browsing into purchases. Reads its input from
+    the tables in ``root``.
+    """
     return category_conversion(events(spark, root))
 
 
 def run_activity_per_user(spark, root):
+    """One row: views, purchases, active users, and views and purchases per user to four places.
+    Reads its input from the tables in ``root``.
+    """
     return activity_per_user(events(spark, root))
 
 
 def run_daily_activity(spark, root):
+    """Per date with both views and purchases: counts, active users and per-user ratios. Reads its
+    input from the tables in ``root``.
+    """
     return daily_activity(events(spark, root))
 
 
 def run_ingest_shop_events(spark: SparkSession, root: str) -> DataFrame:
+    """Validates the event log and writes accepted events by date, plus a quarantine, to a fresh
+    folder. Reads its input from the tables in ``root``.
+    """
     return ingest_events(read_table(spark, root, "shop_events"), new_work_dir(spark, "shop-events"))
 
 
@@ -530,10 +592,16 @@ def shopper_rfm_funnel(ev: DataFrame) -> DataFrame:
 
 
 def run_shopper_profile_notebook(spark, root):
+    """The first shopper analysis in one job, as (section, record) rows. Reads its input from the
+    tables in ``root``.
+    """
     return shopper_profile(events(spark, root))
 
 
 def run_shopper_rfm_funnel_notebook(spark, root):
+    """The second shopper analysis in one job, as (section, record) rows. Reads its input from the
+    tables in ``root``.
+    """
     return shopper_rfm_funnel(events(spark, root))
 
 

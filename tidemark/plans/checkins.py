@@ -80,14 +80,25 @@ def _checkins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_parse_checkin_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Check-in lines parsed into (user_id, loc_id), malformed lines skipped. Reads its input from
+    the tables in ``root``.
+    """
     return _checkins(spark, root)
 
 
 def run_checkin_probability(spark: SparkSession, root: str) -> DataFrame:
+    """``(loc_id, user_id, probability)`` = the user's check-ins at the location over all the
+    user's check-ins, full precision; sums to 1 per user. Reads its input from the tables in
+    ``root``.
+    """
     return checkin_probability(_checkins(spark, root))
 
 
 def run_similar_checkin_users(spark: SparkSession, root: str, tau: float = 0.5) -> DataFrame:
+    """``(user_a, user_b, similarity)``: users whose sets of visited locations have Jaccard >= tau,
+    ``user_a < user_b``; similarity rounded to six places. Reads its input from the tables in
+    ``root``.
+    """
     return similar_checkin_users(_checkins(spark, root), tau)
 
 

@@ -173,51 +173,84 @@ def _tf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_parse_headline_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Headline lines split into (year, text); lines without a comma skipped. Reads its input from
+    the tables in ``root``.
+    """
     return _headlines(spark, root)
 
 
 def run_read_stop_words(spark: SparkSession, root: str) -> DataFrame:
+    """The stop-word list as distinct trimmed terms. Reads its input from the tables in ``root``."""
     return _stop_terms(spark, root)
 
 
 def run_document_terms(spark: SparkSession, root: str) -> DataFrame:
+    """``(year, term)`` for every distinct non-stop-word term of every headline. Reads its input
+    from the tables in ``root``.
+    """
     return document_terms(_headlines(spark, root), _stop_terms(spark, root))
 
 
 def run_term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """``(year, term, tf)``: headlines of the year containing the term. Reads its input from the
+    tables in ``root``.
+    """
     return _tf(spark, root)
 
 
 def run_inverse_period_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """``(term, years, idf)`` with ``idf = log10(N / years)``, unsmoothed. Reads its input from the
+    tables in ``root``.
+    """
     return inverse_period_frequency(_tf(spark, root))
 
 
 def run_inverse_period_frequency_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``inverse_period_frequency`` with the years per term estimated by a sketch. Reads its
+    input from the tables in ``root``.
+    """
     return inverse_period_frequency_approx(document_terms(_headlines(spark, root), _stop_terms(spark, root)))
 
 
 def run_term_weights(spark: SparkSession, root: str) -> DataFrame:
+    """``(year, term, weight)``: tf x idf rounded to six places, half to even. Reads its input from
+    the tables in ``root``.
+    """
     return term_weights(_tf(spark, root))
 
 
 def run_top_terms(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """``(year, rank, term, weight)``: the k heaviest terms per year by unrounded weight, ties by
+    term in code-point order; the weight is rounded after ranking. Reads its input from the
+    tables in ``root``.
+    """
     return top_terms(raw_weights(_tf(spark, root)), k)
 
 
 def run_top_terms_approx(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Top k terms per year with the years per term estimated. Reads its input from the tables in ``root``."""
     terms = document_terms(_headlines(spark, root), _stop_terms(spark, root))
     return top_terms_approx(terms, term_frequency(terms), k)
 
 
 def run_term_trend(spark: SparkSession, root: str) -> DataFrame:
+    """``(year, term, tf, prev_tf, change)``: each term's headline count in a year against the
+    calendar year before (0 when it was absent then), to spot rising topics. Reads its input
+    from the tables in ``root``.
+    """
     return term_trend(_tf(spark, root))
 
 
 def run_extract_words(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-case words of free text lines, repeats kept. Reads its input from the tables in ``root``."""
     return extract_words(read_table(spark, root, "headline_lines"))
 
 
 def run_similar_headlines(spark: SparkSession, root: str, tau: float = 0.8) -> DataFrame:
+    """Pairs of different headline texts of the same year whose term sets have Jaccard similarity
+    >= tau; ``text_a < text_b``, similarity rounded to six places. Reads its input from the
+    tables in ``root``.
+    """
     return similar_headlines(_headlines(spark, root), _stop_terms(spark, root), tau)
 
 

@@ -293,63 +293,111 @@ def _seats(spark, root):
 
 
 def run_flow_direction(spark, root):
+    """Each distinct city-pair month labelled ``IN``/``OUT``/``SAME`` for passengers, freight and
+    mail. Reads its input from the tables in ``root``.
+    """
     return flow_direction(_traffic(spark, root))
 
 
 def run_direction_counts(spark, root):
+    """Per home port, distinct rows labelled ``IN`` and ``OUT`` for each measure. Reads its input
+    from the tables in ``root``.
+    """
     return direction_counts(_traffic(spark, root))
 
 
 def run_normalize_month_labels(spark, root):
+    """Every distinct month label of the given tables with its calendar month. Reads its input from
+    the tables in ``root``.
+    """
     return normalize_month_labels(_traffic(spark, root), _seats(spark, root))
 
 
 def run_monthly_country_averages(spark, root):
+    """Per country, each measure summed (nulls as 0) and divided by the inclusive number of
+    calendar months from the first to the last month of the whole table, so months without rows
+    count as zero; rounded to two places. Reads its input from the tables in ``root``.
+    """
     return monthly_country_averages(_traffic(spark, root))
 
 
 def run_multi_port_markets(spark, root, k: int = 5):
+    """Countries by the number of (home port, month) groups that reached more than one of their
+    foreign ports with outbound passengers; the top k, ties by country. Reads its input from the
+    tables in ``root``.
+    """
     return multi_port_markets(_traffic(spark, root), k)
 
 
 def run_orient_seat_routes(spark, root):
+    """Distinct seat rows in source order with ``source_city`` and ``destination_city``: ``I``
+    flies foreign to home, anything else (null included) home to foreign. Reads its input from
+    the tables in ``root``.
+    """
     return orient_seat_routes(_seats(spark, root))
 
 
 def run_nonstop_routes(spark, root):
+    """Distinct nonstop seat rows with the route's first and last stop code. Reads its input from
+    the tables in ``root``.
+    """
     return nonstop_routes(_seats(spark, root))
 
 
 def run_route_competition(spark, root):
+    """Per month and directed nonstop route: distinct airlines and total seats. Reads its input
+    from the tables in ``root``.
+    """
     return route_competition(_seats(spark, root))
 
 
 def run_airline_route_share(spark, root):
+    """Per month, directed nonstop route and airline: seats offered and the airline's share of all
+    seats on that route that month. Reads its input from the tables in ``root``.
+    """
     return airline_route_share(_seats(spark, root))
 
 
 def run_demand_vs_capacity(spark, root):
+    """Passengers against seats per month, over ports present in both tables that month. Reads its
+    input from the tables in ``root``.
+    """
     return demand_vs_capacity(_traffic(spark, root), _seats(spark, root))
 
 
 def run_demand_vs_capacity_by_port(spark, root):
+    """Passengers against seats per month and home port present in both tables. Reads its input
+    from the tables in ``root``.
+    """
     return demand_vs_capacity_by_port(_traffic(spark, root), _seats(spark, root))
 
 
 def run_ingest_city_pair_traffic(spark, root):
+    """Writes the de-duplicated traffic table with calendar months, plus a quarantine, to a fresh
+    folder. Reads its input from the tables in ``root``.
+    """
     return ingest_monthly(_traffic(spark, root), TRAFFIC_COLUMNS, new_work_dir(spark, "traffic-ingest"))
 
 
 def run_ingest_flight_seats(spark, root):
+    """Writes the de-duplicated seats table with calendar months, plus a quarantine, to a fresh
+    folder. Reads its input from the tables in ``root``.
+    """
     return ingest_monthly(_seats(spark, root), SEAT_COLUMNS, new_work_dir(spark, "seats-ingest"))
 
 
 def run_merge_traffic_revisions(spark, root):
+    """Upserts the traffic table's deliveries into a keyed target; latest row per (month, city
+    pair) wins. Reads its input from the tables in ``root``.
+    """
     batches = delivery_batches(_traffic(spark, root).inputFiles())
     return merge_revisions(spark, batches, TRAFFIC_COLUMNS, TRAFFIC_KEY, new_work_dir(spark, "traffic-target"))
 
 
 def run_merge_seat_revisions(spark, root):
+    """Upserts the seat table's deliveries into a keyed target; latest row per seat key wins. Reads
+    its input from the tables in ``root``.
+    """
     batches = delivery_batches(_seats(spark, root).inputFiles())
     return merge_revisions(spark, batches, SEAT_COLUMNS, SEAT_KEY, new_work_dir(spark, "seats-target"))
 
@@ -371,6 +419,9 @@ def route_traffic(traffic: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def run_route_traffic_notebook(spark, root):
+    """The route-traffic analysis in one job, as (section, record) rows. Reads its input from the
+    tables in ``root``.
+    """
     return route_traffic(_traffic(spark, root), _seats(spark, root))
 
 

@@ -140,31 +140,49 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def run_shop_events_stream_ingest(spark, root):
+    """Streams the event log into a date-partitioned table and a quarantine, exactly once. Reads
+    its input from the tables in ``root``.
+    """
     work = new_work_dir(spark, "event-stream")
     return ingest_event_stream(_stream(spark, root, "shop_events"), f"{work}/events", f"{work}/checkpoint")
 
 
 def run_behavior_totals_stream(spark, root):
+    """Running events per behaviour from the streamed event log. Reads its input from the tables in
+    ``root``.
+    """
     work = new_work_dir(spark, "behavior-totals-stream")
     return behavior_totals_stream(_stream(spark, root, "shop_events"), f"{work}/table", f"{work}/checkpoint")
 
 
 def run_item_popularity_stream(spark, root):
+    """Running events per (behaviour, item) from the streamed event log. Reads its input from the
+    tables in ``root``.
+    """
     work = new_work_dir(spark, "item-popularity-stream")
     return item_popularity_stream(_stream(spark, root, "shop_events"), f"{work}/table", f"{work}/checkpoint")
 
 
 def run_daily_activity_stream(spark, root):
+    """Per-day views, purchases and active users; late rows count in their own date. Reads its
+    input from the tables in ``root``.
+    """
     work = new_work_dir(spark, "daily-activity-stream")
     return daily_activity_stream(_stream(spark, root, "shop_events"), f"{work}/table", f"{work}/checkpoint")
 
 
 def run_checkin_probability_stream(spark, root):
+    """Each user's share of check-ins per location, kept up to date from streamed lines. Reads its
+    input from the tables in ``root``.
+    """
     work = new_work_dir(spark, "checkin-stream")
     return checkin_probability_stream(_stream(spark, root, "checkin_lines"), f"{work}/table", f"{work}/checkpoint")
 
 
 def run_term_frequency_stream(spark, root):
+    """Headlines per (year, term), kept up to date from streamed headline lines. Reads its input
+    from the tables in ``root``.
+    """
     work = new_work_dir(spark, "term-stream")
     stop_terms = read_stop_words(read_table(spark, root, "stop_words"))
     return term_frequency_stream(_stream(spark, root, "headline_lines"), stop_terms, f"{work}/table",
