@@ -21,7 +21,7 @@ def month_from_label(label: Column, pivot: int = DEFAULT_CENTURY_PIVOT) -> Colum
     """
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     month_no = F.array_position(names, F.lower(F.substring(label, 1, 3)))
-    two_digit = F.substring(label, 5, 2).cast("int")
+    two_digit = F.substring(label, 5, 2).try_cast("int")
     year = F.when(two_digit > F.lit(pivot), two_digit + 1900).otherwise(two_digit + 2000)
     readable = label.rlike(r"^[A-Za-z]{3}-[0-9]{2}$") & (month_no > 0)
     return F.when(readable, F.make_date(year, month_no.cast("int"), F.lit(1)))
