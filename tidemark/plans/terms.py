@@ -104,7 +104,7 @@ def term_trend(tf: DataFrame) -> DataFrame:
     one year, so no window has to hold a term's whole history.
     """
     previous = tf.select(
-        (F.col("year").cast("int") + 1).cast("string").alias("year"), "term", F.col("tf").alias("prev_tf")
+        (F.col("year").try_cast("int") + 1).cast("string").alias("year"), "term", F.col("tf").alias("prev_tf")
     )
     joined = tf.join(previous, ["year", "term"], "left").withColumn("prev_tf", F.coalesce("prev_tf", F.lit(0)))
     return joined.select("year", "term", "tf", "prev_tf", (F.col("tf") - F.col("prev_tf")).alias("change"))
