@@ -217,6 +217,12 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     return _funnel_rows(events.groupBy("date").agg(*_funnel_counts()), ["date"])
 
 
+def daily_funnel_by_category(events: DataFrame) -> DataFrame:
+    """The three-stage funnel for each date and item category having any event, to see
+    where each category loses shoppers from day to day."""
+    return _funnel_rows(events.groupBy("date", "category_id").agg(*_funnel_counts()), ["date", "category_id"])
+
+
 # ---- purchases, recency and frequency ------------------------------------------------------
 
 
@@ -491,6 +497,11 @@ def run_daily_funnel(spark, root):
     return daily_funnel(events(spark, root))
 
 
+def run_daily_funnel_by_category(spark, root):
+    """The funnel per date and category. Reads its input from the tables in ``root``."""
+    return daily_funnel_by_category(events(spark, root))
+
+
 def run_repurchase_rate(spark, root):
     """Buyers, buyers with more than one purchase row, and their ratio. Reads its input from the
     tables in ``root``.
@@ -693,6 +704,16 @@ s AS (SELECT date, 1 AS position, 'PageView' AS stage, s1 AS events, s1 FROM c
 SELECT date, position::INTEGER AS position, stage, events::BIGINT AS events,
        CASE WHEN s1 = 0 THEN NULL ELSE events * 100.0 / s1 END AS pct_of_first FROM s"""
 
+DAILY_FUNNEL_BY_CATEGORY_SQL = _EVENTS_SQL + """,
+c AS (SELECT date, category_id, count_if(behavior = 'pv') AS s1,
+             count_if(behavior = 'cart') + count_if(behavior = 'fav') AS s2, count_if(behavior = 'buy') AS s3
+      FROM ev GROUP BY date, category_id),
+s AS (SELECT date, category_id, 1 AS position, 'PageView' AS stage, s1 AS events, s1 FROM c
+      UNION ALL SELECT date, category_id, 2, 'CartAndFav', s2, s1 FROM c
+      UNION ALL SELECT date, category_id, 3, 'Bought', s3, s1 FROM c)
+SELECT date, category_id, position::INTEGER AS position, stage, events::BIGINT AS events,
+       CASE WHEN s1 = 0 THEN NULL ELSE events * 100.0 / s1 END AS pct_of_first FROM s"""
+
 REPURCHASE_RATE_SQL = _EVENTS_SQL + """,
 b AS (SELECT user_id, count(*) AS n FROM ev WHERE behavior = 'buy' GROUP BY user_id)
 SELECT count(*)::BIGINT AS buyers, count_if(n > 1)::BIGINT AS repeat_buyers,
