@@ -55,6 +55,16 @@ def test_absent_months_count_in_the_span(spark):
     assert traffic.monthly_country_averages(t).first()["passengers_in_avg"] == 3.0
 
 
+def test_port_seasonality_counts_only_years_inside_the_span(spark):
+    t = traffic_rows(spark, [("Jan-22", "P", "A", "X", 10, 0, 0.0, 0.0, 0.0, 0.0),
+                             ("Mar-22", "P", "A", "X", 5, 0, 0.0, 0.0, 0.0, 0.0),
+                             ("Jan-23", "P", "A", "X", 20, 0, 0.0, 0.0, 0.0, 0.0),
+                             ("Jan-23", "P", "A", "X", 20, 0, 0.0, 0.0, 0.0, 0.0)])
+    got = sorted(tuple(r) for r in traffic.port_seasonality(t).collect())
+    # January falls in 2022 and 2023; March only in 2022, as the span ends in January 2023.
+    assert got == [("P", 1, 15.0), ("P", 3, 5.0)]
+
+
 def test_multi_port_markets(spark):
     rows = []
     for month in ("Jan-22", "Feb-22", "Mar-22"):

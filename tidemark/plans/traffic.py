@@ -138,6 +138,29 @@ def monthly_country_averages(traffic: DataFrame) -> DataFrame:
     )
 
 
+def port_seasonality(traffic: DataFrame) -> DataFrame:
+    """Per home port and calendar month (1-12): passengers carried that month, averaged over
+    every year in which that calendar month lies within the table's span, so a month
+    without rows counts as zero. Rounded to two places. Shows each port's seasonal demand.
+    """
+    rows = traffic.select(*TRAFFIC_COLUMNS).distinct().withColumn("month", month_from_label(F.col("month_label")))
+    months = traffic.select(month_from_label(F.col("month_label")).alias("month"))
+    bounds = months.agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    sums = rows.where(F.col("month").isNotNull()).groupBy(
+        "home_port", F.month("month").alias("calendar_month")
+    ).agg(F.sum("passengers_total").alias("passengers"))
+    m = F.col("calendar_month")
+    years = (
+        F.year("last_month") - F.year("first_month") + 1
+        - F.when(m < F.month("first_month"), 1).otherwise(0)
+        - F.when(m > F.month("last_month"), 1).otherwise(0)
+    )
+    return with_scalars(sums, bounds).select(
+        "home_port", m.cast("int").alias("calendar_month"),
+        round_half_even(F.col("passengers").cast("double") / years, 2).alias("avg_passengers"),
+    )
+
+
 def multi_port_markets(traffic: DataFrame, k: int | None = 5) -> DataFrame:
     """Countries by the number of (home port, month) groups that reached more than one of
     their foreign ports with outbound passengers; the top k, ties by country."""
@@ -321,6 +344,11 @@ def run_monthly_country_averages(spark, root):
     return monthly_country_averages(_traffic(spark, root))
 
 
+def run_port_seasonality(spark, root):
+    """Average passengers per home port and calendar month. Reads its input from the tables in ``root``."""
+    return port_seasonality(_traffic(spark, root))
+
+
 def run_multi_port_markets(spark, root, k: int = 5):
     """Countries by the number of (home port, month) groups that reached more than one of their
     foreign ports with outbound passengers; the top k, ties by country. Reads its input from the
@@ -473,6 +501,15 @@ SELECT country,
   round_even(coalesce(sum(mail_out), 0) / (SELECT span FROM span) * 100, 0) / 100 AS mail_out_avg
 FROM t GROUP BY country"""
 
+PORT_SEASONALITY_SQL = f"""
+WITH t AS (SELECT *, {_MONTH_SQL} AS month FROM {_T}),
+b AS (SELECT min(month) AS f, max(month) AS l FROM t),
+s AS (SELECT home_port, month(month) AS m, sum(passengers_total) AS p FROM t WHERE month IS NOT NULL GROUP BY ALL)
+SELECT home_port, m::INTEGER AS calendar_month,
+       round_even(p / (year(b.l) - year(b.f) + 1 - CASE WHEN m < month(b.f) THEN 1 ELSE 0 END
+                       - CASE WHEN m > month(b.l) THEN 1 ELSE 0 END) * 100, 0) / 100 AS avg_passengers
+FROM s, b"""
+
 MULTI_PORT_MARKETS_SQL = """
 SELECT country, count(*)::BIGINT AS multi_port_count FROM (
   SELECT home_port, country, month_label FROM city_pair_traffic WHERE passengers_out > 0
