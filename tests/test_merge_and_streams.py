@@ -106,3 +106,16 @@ def test_text_streams_resume_and_count_new_lines(spark, tmp_path):
     probs = incremental.checkin_probability_stream(incremental.read_stream(spark, visits), *cp_args)
     got = sorted((r["loc_id"], r["user_id"], round(r["probability"], 6)) for r in probs.collect())
     assert got == [("l1", "u1", 0.666667), ("l2", "u1", 0.333333), ("l2", "u2", 1.0)]
+
+
+def test_many_micro_batches_equal_one_batch(spark, tmp_path):
+    source = str(tmp_path / "source")
+    for day in (25, 26, 27):
+        _event_file(spark, source, [(u, 10 + u % 3, 1, kind, f"2017-11-{day} 0{u % 9}:00:00")
+                                    for u in range(1, 8) for kind in ("pv", "buy", "pv")])
+    stream = incremental.read_stream(spark, source, max_files_per_trigger=1)
+    items = incremental.item_popularity_stream(stream, str(tmp_path / "items"), str(tmp_path / "items-cp"))
+    batch = behavior.item_popularity(behavior.in_window(spark.read.parquet(source)))
+    assert sorted(tuple(r) for r in items.collect()) == sorted(tuple(r) for r in batch.collect())
+    batches = spark.read.parquet(str(tmp_path / "items")).select("batch_no").distinct().count()
+    assert batches == 3
