@@ -119,3 +119,17 @@ def test_many_micro_batches_equal_one_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in items.collect()) == sorted(tuple(r) for r in batch.collect())
     batches = spark.read.parquet(str(tmp_path / "items")).select("batch_no").distinct().count()
     assert batches == 3
+
+
+def test_stream_can_start_on_an_empty_folder(spark, tmp_path):
+    source = tmp_path / "landing"
+    source.mkdir()
+    schema = "user_id long, item_id long, category_id long, behavior string, event_time timestamp_ntz"
+    target, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    empty = incremental.behavior_totals_stream(incremental.read_stream(spark, str(source), schema=schema),
+                                               target, checkpoint)
+    assert empty.count() == 0
+    _event_file(spark, str(source), [(1, 10, 1, "pv", "2017-11-26 10:00:00")])
+    later = incremental.behavior_totals_stream(incremental.read_stream(spark, str(source), schema=schema),
+                                               target, checkpoint)
+    assert [tuple(r) for r in later.collect()] == [("pv", 1)]

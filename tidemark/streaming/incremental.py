@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.broadcast import join_small
 from tidemark.operators.merge import KeyedTable
@@ -30,13 +31,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` with the schema of what is there now.
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: StructType | str | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path``.
 
-    A folder is watched for new files. A single file is given as a one-match glob,
-    since the file source otherwise expects a folder.
+    The schema is the one given, or else that of the files there now, so a job can start
+    on an empty landing folder when ``schema`` is passed. A folder is watched for new
+    files. A single file is given as a one-match glob, since the file source otherwise
+    expects a folder.
     """
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema if schema is not None else spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
