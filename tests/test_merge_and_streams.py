@@ -24,15 +24,36 @@ def test_latest_row_wins_and_replays_are_idempotent(spark, tmp_path):
     assert first == again == [("a", None, 3), ("b", "x", 5), ("c", "y", 7)]
 
 
-def test_compaction_keeps_the_resolved_rows(spark, tmp_path):
+def test_snapshots_keep_the_resolved_rows(spark, tmp_path):
     schema = "k string, v long"
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
     for i in range(3):
         table.merge(spark.createDataFrame([("a", i), (f"k{i}", i)], schema), i)
-    compacted = table.compact(str(tmp_path / "c"), 2)
-    compacted.merge(spark.createDataFrame([("a", 9)], schema), 3)
-    assert sorted(tuple(r) for r in compacted.read(["k", "v"]).collect()) == [
-        ("a", 9), ("k0", 0), ("k1", 1), ("k2", 2)]
+    table.compact(2)
+    table.compact(2)  # taking the same snapshot again changes nothing
+    assert table.snapshots() == [2]
+    table.merge(spark.createDataFrame([("a", 9)], schema), 3)
+    expected = [("a", 9), ("k0", 0), ("k1", 1), ("k2", 2)]
+    assert sorted(tuple(r) for r in table.read(["k", "v"]).collect()) == expected
+    table.merge(spark.createDataFrame([("a", 2), ("k2", 2)], schema), 2)  # replay of a snapshotted batch
+    assert sorted(tuple(r) for r in table.read(["k", "v"]).collect()) == expected
+    text = table.read(["k", "v"])._jdf.queryExecution().executedPlan().toString()
+    assert "batch_no" in text and "PartitionFilters" in text
+
+
+def test_stream_snapshots_every_few_batches(spark, tmp_path):
+    source = str(tmp_path / "source")
+    for day in (25, 26, 27, 28, 29):
+        _event_file(spark, source, [(u, 10, 1, "pv", f"2017-11-{day} 10:00:00") for u in range(1, 4)])
+    stream = incremental.read_stream(spark, source, max_files_per_trigger=1)
+    target = str(tmp_path / "t")
+    incremental.maintain_aggregate(
+        behavior.in_window(stream).groupBy("behavior").count(), ["behavior"], target, str(tmp_path / "cp"),
+        compact_every=2,
+    )
+    table = KeyedTable(spark, target, ["behavior"])
+    assert table.snapshots() == [1, 3]
+    assert [tuple(r) for r in table.read(["behavior", "count"]).collect()] == [("pv", 15)]
 
 
 def _event_file(spark, path, rows):

@@ -6,6 +6,11 @@ Reading resolves every key to its latest row, ordered by (batch_no, position in
 batch), with a grouped ``max_by`` that is partially aggregated before the shuffle,
 so a key with many revisions is never gathered in one place.  The cost of a merge is
 the size of the batch, not of the table, which suits streams of small updates.
+
+``compact`` writes the resolved rows as a snapshot under the hidden ``_snapshots``
+folder. Reads then take the newest complete snapshot and only the batches after it, so
+older batches are pruned by partition instead of being read again. Nothing is deleted,
+and a snapshot that already exists is never rewritten, so replays stay safe.
 """
 
 from __future__ import annotations
@@ -17,11 +22,18 @@ BATCH = "batch_no"
 ORDER = "batch_pos"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's file system client."""
+SNAPSHOTS = "_snapshots"
+
+
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's file system client."""
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -54,9 +66,31 @@ class KeyedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def snapshots(self) -> list[int]:
+        """Batch numbers of the complete snapshots, oldest first (a listing of folders only)."""
+        hpath, fs = _file_system(self.spark, f"{self.path}/{SNAPSHOTS}")
+        if not fs.exists(hpath):
+            return []
+        done = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("at=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                done.append(int(name[3:]))
+        return sorted(done)
+
     def read(self, columns: list[str] | None = None) -> DataFrame:
         """The resolved table: one row per key, the latest revision winning wholesale."""
         raw = self.spark.read.parquet(self.path)
+        taken = self.snapshots()
+        if taken:
+            newest = taken[-1]
+            order_type = raw.schema[ORDER].dataType
+            snapshot = self.spark.read.parquet(f"{self.path}/{SNAPSHOTS}/at={newest}").select(
+                *[c for c in raw.columns if c not in (BATCH, ORDER)],
+                F.lit(None).cast(order_type).alias(ORDER),
+                F.lit(newest).cast("long").alias(BATCH),
+            )
+            raw = snapshot.unionByName(raw.where(F.col(BATCH) > newest))
         values = [c for c in raw.columns if c not in self.keys and c not in (BATCH, ORDER)]
         latest = (
             raw.groupBy(*self.keys)
@@ -65,13 +99,12 @@ class KeyedTable:
         )
         return latest.select(*(columns or [c for c in raw.columns if c not in (BATCH, ORDER)]))
 
-    def compact(self, path: str, batch_no: int) -> KeyedTable:
-        """Write the resolved rows as one batch of a new table at ``path`` and return it.
+    def compact(self, batch_no: int) -> None:
+        """Snapshot the rows resolved through ``batch_no``, the last batch merged so far.
 
-        ``batch_no`` should be the last batch merged here, so batches merged into the new
-        table afterwards still win. Reading the new table scans one row per key instead
-        of every batch ever merged.
+        A snapshot that already exists for ``batch_no`` is kept as it is, so replaying the
+        batch that triggered it changes nothing.
         """
-        compacted = KeyedTable(self.spark, path, self.keys)
-        compacted.merge(self.read(), batch_no)
-        return compacted
+        if batch_no in self.snapshots():
+            return
+        self.read().write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOTS}/at={int(batch_no)}")

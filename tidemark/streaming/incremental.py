@@ -56,14 +56,25 @@ def _drain(writer, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def maintain_aggregate(aggregated: DataFrame, keys: list[str], target_path: str, checkpoint: str) -> DataFrame:
+# Micro-batches between snapshots of a maintained table.
+DEFAULT_COMPACT_EVERY = 100
+
+
+def maintain_aggregate(aggregated: DataFrame, keys: list[str], target_path: str, checkpoint: str,
+                       compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Run a streaming aggregate until its source is drained, merging each micro-batch's
-    updated rows into a keyed table; return the resolved table."""
+    updated rows into a keyed table, and return the resolved table.
+
+    Every ``compact_every`` micro-batches the table takes a snapshot, so reading it never
+    has to go through more than that many batches.
+    """
     spark = aggregated.sparkSession
     target = KeyedTable(spark, target_path, keys)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target.merge(batch, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            target.compact(batch_id)
 
     _drain(aggregated.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     if not target.exists():
