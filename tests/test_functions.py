@@ -66,3 +66,11 @@ def test_trim_removes_carriage_returns(spark):
 def test_words_drop_punctuation_and_non_letters(spark):
     got = _one(spark, words(F.col("t")), [("Hello, World! 2020 it's o-k _x (y)",)], "t string")
     assert got == [["hello", "world", "it", "s", "o", "k", "x", "y"]]
+
+
+def test_every_label_of_the_pivot_century_round_trips(spark):
+    names = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    rows = [(f"{names[m - 1]}-{y % 100:02d}", dt.date(y, m, 1)) for y in range(1925, 2025) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "label string, expected date")
+    wrong = df.where(~month_from_label(F.col("label")).eqNullSafe(F.col("expected")))
+    assert df.count() == 1200 and wrong.count() == 0
