@@ -10,6 +10,7 @@ time is encoded by the agenda and compared with the sentencepiece library's own
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import sys
 from collections.abc import Iterator
@@ -225,7 +226,12 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", column:
     return docs.withColumn(column, encode(F.col(text)))
 
 
-def document_pieces(spark, tables_dir: str, model_path: str) -> DataFrame:
+def default_model() -> str:
+    """The 32,000-piece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document; ids and decoded text are returned as digests."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return encode_pieces(docs, model_path, digest_only=True).select("doc_id", "ids.*")
+    return encode_pieces(docs, model_path or default_model(), digest_only=True).select("doc_id", "ids.*")

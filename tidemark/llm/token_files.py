@@ -216,9 +216,12 @@ def read_token_index(spark, path: str) -> DataFrame:
                                               "n_tokens", "ids_crc32")
 
 
-def document_tokens(spark, tables_dir: str, tokenizer_path: str) -> DataFrame:
-    """Write the token ids of every document to files and describe what the files give back."""
+def document_tokens(spark, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of every document to files and describe what the files give back.
+
+    The tokenizer is by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     path = new_work_dir(spark, "token-files")
-    write_token_files(docs, path, tokenizer_path)
+    write_token_files(docs, path, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_token_index(spark, path)
