@@ -79,18 +79,16 @@ def licence_places(docs: DataFrame, key: str, text: str, phrases: Sequence[tuple
                  .where(F.when(F.col("is_phrase"), F.size("places") == F.col("pairs")).otherwise(F.size("places") > 1))
                  .withColumn("first_word", F.col("diagonal") + F.array_min("places"))
                  .withColumn("last_word", F.col("diagonal") + F.array_max("places") + 1))
-    found = ["key", "text_hash", "label", "is_phrase", "first_word", "last_word", "covered"]
-    exact = diagonals.where("is_phrase").withColumn("covered", F.lit(1.0)).select(found)
     in_order = Window.partitionBy("key", "text_hash", "template").orderBy("first_word", "diagonal")
     apart = ((F.abs(F.col("diagonal") - F.lag("diagonal").over(in_order)) > MOST_SHIFT)
              | (F.col("first_word") - F.lag("last_word").over(in_order) > MOST_GAP))
-    spans = (diagonals.where("not is_phrase").withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("starts").over(in_order))
+    starts = F.col("is_phrase") | F.coalesce(apart, F.lit(True))  # each place of a phrase is a span of its own
+    spans = (diagonals.withColumn("starts", starts.cast("int")).withColumn("span", F.sum("starts").over(in_order))
              .groupBy("key", "text_hash", "template", "label", "is_phrase", "pairs", "span")
              .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
                   F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n")))
-    notices_found = spans.withColumn("covered", F.col("n") / F.col("pairs")).where(F.col("covered") >= LEAST_COVERED)
-    return exact.union(notices_found.select(found))
+    covered = spans.withColumn("covered", F.col("n") / F.col("pairs")).where(F.col("covered") >= LEAST_COVERED)
+    return covered.select("key", "text_hash", "label", "is_phrase", "first_word", "last_word", "covered")
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: Sequence[tuple[str, str]] = PHRASES,
