@@ -3,7 +3,7 @@
 Encoding keeps an agenda of adjacent symbol pairs that form a piece of the vocabulary. The pair
 with the best score is joined first, the leftmost one among equals, and its new neighbours enter
 the agenda, until no pair forms a piece. As no piece has a space mark after another character, a
-text falls into units that start with space marks. Every unit that a worker meets for the first
+text falls into units that start with space marks, or shorter ones where the vocabulary allows. Every unit that a worker meets for the first
 time is encoded by the agenda and compared with the sentencepiece library's own ids.
 """
 
@@ -27,7 +27,10 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.units import UnitEncoder
 
 SPACE = "▁"  # the mark that stands for a space inside pieces
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# For vocabularies whose pieces never go on from a letter to a sign, nor over a line break.
+_SHORT_UNITS = re.compile(f"{SPACE}*[{LETTERS}]+(?!\\w)|\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 LONG_UNIT = 64  # longer units have an agenda of their own
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -47,7 +50,8 @@ class PieceEncoder:
             raise ValueError("the vocabulary has pieces that reach over a space")
         self.prefix = self.library.normalize("a")[:-1]  # what the model puts before every text
         self._number_symbols()
-        self.units = UnitEncoder(_UNITS.findall, self._checked)
+        joins_signs = any(re.search(f"[{LETTERS}]\\W|\n.|.\n", piece, re.S) for piece in self.ids)
+        self.units = UnitEncoder((_UNITS if joins_signs else _SHORT_UNITS).findall, self._checked)
 
     def _number_symbols(self) -> None:
         """Number pieces and single characters, and list every pair of them that forms a piece, best first."""

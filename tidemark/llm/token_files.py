@@ -23,8 +23,10 @@ A file is a row of segments, each followed by ``MARK``. All numbers are little-e
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -129,8 +131,18 @@ def segments(content: bytes) -> Iterator[Segment]:
         yield segment
 
 
-def _split_at_words(text: str) -> list[str]:
-    """Units of a byte-level pre-tokenizer: it always starts anew at one space between two visible characters."""
+# For texts of these characters alone, the standard byte-level pattern can be written with plain classes.
+_OTHER_CHARACTERS = re.compile(r"[^\t\n\r -~À-ÖØ-öø-ÿ]")
+_PRE_TOKENS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|\s+(?!\S)|\s+")
+
+
+def _split_units(text: str) -> list[str]:
+    """Units of a byte-level pre-tokenizer: its own pieces, or for texts in other scripts, longer runs of them.
+
+    Whatever the script, it starts anew at one space between two visible characters.
+    """
+    if "<|" not in text and not _OTHER_CHARACTERS.search(text):  # "<|" may begin a special token
+        return _PRE_TOKENS.findall(text)
     parts = text.split(" ")
     units = [parts[0]]
     for part in parts[1:]:
@@ -141,13 +153,23 @@ def _split_at_words(text: str) -> list[str]:
     return units
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> UnitEncoder:
+    """One encoder per worker, which keeps what it has learned from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
+
+    def encode(units: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(units), 10_000):  # the library's results are large
+            for found in tokenizer.encode_batch_fast(units[i:i + 10_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
+
+    return UnitEncoder(_split_units, encode)
+
+
 def _encode_segments(tokenizer_file: str, end_id: int, tokens_per_segment: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
-        encode_units = lambda units: (np.array(found.ids, "<u4").tobytes() for found in
-                                      tokenizer.encode_batch_fast(units, add_special_tokens=False))
-        encoder = UnitEncoder(_split_at_words, encode_units)
+        encoder = _encoder(tokenizer_file)
         end = end_id.to_bytes(4, "little")
         doc_ids: list[int] = []
         ids: list[bytes] = []
@@ -169,7 +191,7 @@ def _encode_segments(tokenizer_file: str, end_id: int, tokens_per_segment: int):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, key: str = "doc_id", text: str = "text",
-                      end_id: int = 0, tokens_per_segment: int = 2_000_000, segments_per_file: int = 16) -> None:
+                      end_id: int = 0, tokens_per_segment: int = 1_000_000, segments_per_file: int = 32) -> None:
     """Encode whole texts and write their ids, in ascending order of an integer key.
 
     ``end_id`` follows every document; null and empty texts have only it. Rows are range-partitioned

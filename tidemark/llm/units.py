@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-REMEMBERED_UNITS = 500_000  # about 100 MB in a worker
-CHARS_AT_ONCE = 3_000_000
+REMEMBERED_UNITS = 600_000  # about 120 MB in a worker
+CHARS_AT_ONCE = 1_000_000
 
 
 class UnitEncoder:
