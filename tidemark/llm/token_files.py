@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -70,8 +71,8 @@ def pack_segment(doc_ids: list[int], ids: list[bytes]) -> bytes:
 class Segment:
     """A segment over a buffer, of which only the parts that are asked for are touched."""
 
-    def __init__(self, data: bytes | memoryview, at: int = 0) -> None:
-        if bytes(data[at:at + 8]) != MAGIC:
+    def __init__(self, data: bytes | pa.Buffer, at: int = 0) -> None:
+        if bytes(memoryview(data)[at:at + 8]) != MAGIC:
             raise ValueError("not a token segment")
         self.data, self.end = data, at + 8
         n_docs, self.n_tokens, n_levels = self._take("<u8", 3).tolist()
@@ -120,13 +121,13 @@ class Segment:
         return values
 
 
-def segments(content: bytes) -> Iterator[Segment]:
+def segments(content: bytes | pa.Buffer) -> Iterator[Segment]:
     """The segments of a whole file."""
     at = 0
-    while at < len(content):
+    while at < memoryview(content).nbytes:
         segment = Segment(content, at)
         at = segment.end + len(MARK)
-        if content[segment.end:at] != MARK.encode():
+        if bytes(memoryview(content)[segment.end:at]) != MARK.encode():
             raise ValueError("a token file ends within a segment")
         yield segment
 
@@ -162,7 +163,7 @@ def _encoder(tokenizer_file: str) -> UnitEncoder:
     def encode(units: list[str]) -> Iterator[bytes]:
         for i in range(0, len(units), 10_000):  # the library's results are large
             for found in tokenizer.encode_batch_fast(units[i:i + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+                yield struct.pack(f"<{len(ids := found.ids)}I", *ids)
 
     return UnitEncoder(_split_units, encode)
 
@@ -212,7 +213,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
             start = 0
-            for segment in segments(content.as_buffer().to_pybytes()):
+            for segment in segments(content.as_buffer()):
                 begins = np.concatenate([[0], segment.ends[:-1]]).astype(np.int64)
                 values = segment.tokens(0, segment.n_tokens)
                 sums = [zlib.crc32(values[a:b].astype("<u4").tobytes()) for a, b in zip(begins, segment.ends)]
@@ -223,6 +224,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start += segment.n_tokens
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [sum(segment.n_tokens for segment in segments(content.as_buffer())) for content in batch.column("content")]
+        yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(sizes, pa.int64())], ["file", "size"])
+
+
 def read_token_index(spark, path: str) -> DataFrame:
     """What the files under ``path`` hold: (doc_id, start, n_tokens, ids_crc32) per document.
 
@@ -230,8 +237,9 @@ def read_token_index(spark, path: str) -> DataFrame:
     is gathered to add these up.
     """
     schema = "file string, doc_id long, start long, n_tokens long, ids_crc32 long"
-    found = read_files(spark, path).mapInArrow(_describe, schema)
-    sizes = found.groupBy("file").agg(F.sum("n_tokens").alias("size"))
+    files = read_files(spark, path)
+    found = files.mapInArrow(_describe, schema)
+    sizes = files.mapInArrow(_count, "file string, size long")  # from the segments' headers
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     return found.join(offsets, "file").select("doc_id", (F.col("start") + F.col("offset")).alias("start"),
