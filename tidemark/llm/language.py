@@ -83,11 +83,12 @@ def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge
     if not languages:
         return LanguageModel((), np.zeros((GRAM_SLOTS, 0), np.float32))
     landmarks = examples[examples.groupby("label").cumcount() < landmarks_per_language]["grams"]
-    presence = np.zeros((GRAM_SLOTS, len(landmarks)), np.float32)
+    presence = np.zeros((GRAM_SLOTS, len(landmarks)), np.uint8)
     for column, slots in enumerate(landmarks):
-        presence[slots, column] = 1 / np.sqrt(len(slots))
-    kernel = np.array([presence[slots].sum(0, dtype=np.float64) / np.sqrt(len(slots)) for slots in examples["grams"]])
-    between = np.array([presence[slots].sum(0, dtype=np.float64) / np.sqrt(len(slots)) for slots in landmarks])
+        presence[slots, column] = 1
+    size = np.sqrt([len(slots) for slots in landmarks])
+    similar = lambda texts: np.array([presence[slots].sum(0) / size / np.sqrt(len(slots)) for slots in texts])
+    kernel, between = similar(examples["grams"]), similar(landmarks)
     values, vectors = np.linalg.eigh(between)
     kept = values > 1e-6 * values.max()
     to_nystroem = vectors[:, kept] / np.sqrt(values[kept])
@@ -95,7 +96,10 @@ def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge
     targets = np.where(examples["label"].to_numpy()[:, None] == np.array(languages, object)[None, :], 1.0, -1.0)
     case = 1 / examples.groupby("label")["label"].transform("size").to_numpy()  # languages count alike
     solved = np.linalg.solve((x * case[:, None]).T @ x + ridge * np.eye(x.shape[1]), (x * case[:, None]).T @ targets)
-    return LanguageModel(languages, (presence @ (to_nystroem @ solved)).astype(np.float32))
+    gram_weights = np.zeros((GRAM_SLOTS, len(languages)), np.float32)
+    for slots, weights in zip(landmarks, (to_nystroem @ solved) / size[:, None]):
+        gram_weights[slots] += weights.astype(np.float32)
+    return LanguageModel(languages, gram_weights)
 
 
 def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
