@@ -36,17 +36,16 @@ def events_df(spark, rows):
 
 
 def test_monthly_averages_divide_by_the_calendar_span(spark):
+    # March to June are four months, though most of them have no row.
     t = traffic_rows(spark, [
-        ("Jan-22", "P", "A", "China", 10, 20, 0.0, 0.0, 0.0, 0.0),
-        ("Jan-22", "P", "B", "Canada", 5, 10, None, 1.0, 0.0, 0.0),
-        ("Jan-22", "P", "C", "Singapore", 8, 12, 0.0, 0.0, 0.0, 0.0),
-        ("Feb-22", "P", "A", "China", 6, 15, 0.0, 0.0, 0.0, 0.0),
-        ("Feb-22", "P", "B", "Canada", 1, 25, 0.0, 0.0, 0.0, 0.0),
-        ("Feb-22", "P", "B", "Canada", 1, 25, 0.0, 0.0, 0.0, 0.0),
+        ("Mar-10", "Q", "K", "Norland", 40, 4, None, 0.0, 0.0, 0.0),
+        ("Jun-10", "Q", "K", "Norland", 0, 12, 0.0, 0.0, 0.0, 0.0),
+        ("Jun-10", "Q", "K", "Norland", 0, 12, 0.0, 0.0, 0.0, 0.0),
+        ("Apr-10", "Q", "M", "Ostia", 2, 6, 8.0, 0.0, 0.0, 0.0),
     ])
     got = {r["country"]: (r["passengers_in_avg"], r["passengers_out_avg"], r["freight_in_avg"])
            for r in traffic.monthly_country_averages(t).collect()}
-    assert got == {"Canada": (3.0, 17.5, 0.0), "Singapore": (4.0, 6.0, 0.0), "China": (8.0, 17.5, 0.0)}
+    assert got == {"Norland": (10.0, 4.0, 0.0), "Ostia": (0.5, 1.5, 2.0)}
 
 
 def test_absent_months_count_in_the_span(spark):
@@ -66,15 +65,13 @@ def test_port_seasonality_counts_only_years_inside_the_span(spark):
 
 
 def test_multi_port_markets(spark):
-    rows = []
-    for month in ("Jan-22", "Feb-22", "Mar-22"):
-        rows += [(month, "P", "U1", "UAE", 0, 5, 0.0, 0.0, 0.0, 0.0), (month, "P", "U2", "UAE", 0, 5, 0.0, 0.0, 0.0, 0.0)]
-    rows += [("Jan-22", "P", f"N{i}", "NZ", 0, 1, 0.0, 0.0, 0.0, 0.0) for i in range(3)]
-    rows += [("Jan-22", "P", "C1", "China", 0, 1, 0.0, 0.0, 0.0, 0.0), ("Jan-22", "P", "C2", "China", 0, 1, 0.0, 0.0, 0.0, 0.0)]
-    rows += [("Jan-22", "P", "H1", "HK", 0, 1, 0.0, 0.0, 0.0, 0.0),
-             ("Jan-22", "P", "H2", "HK", 0, 0, 0.0, 0.0, 0.0, 0.0)]  # no outbound passengers: not counted
+    row = lambda month, port, country, out: (month, "Q", port, country, 9, out, 0.0, 0.0, 0.0, 0.0)
+    rows = [row("Apr-10", "M", "Ostia", 3), row("Apr-10", "O", "Ostia", 1),
+            row("May-10", "M", "Ostia", 2), row("May-10", "O", "Ostia", 7),
+            row("Jun-10", "M", "Ostia", 2), row("Jun-10", "O", "Ostia", 0),  # only one port has outbound passengers
+            row("Jun-10", "K", "Norland", 1), row("Jun-10", "L", "Norland", 1), row("Jun-10", "V", "Vale", 50)]
     got = [tuple(r) for r in traffic.multi_port_markets(traffic_rows(spark, rows)).collect()]
-    assert got == [("UAE", 3), ("China", 1), ("NZ", 1)]
+    assert got == [("Ostia", 2), ("Norland", 1)]
 
 
 def test_direction_labels_treat_missing_values_as_same(spark):
@@ -103,7 +100,7 @@ def test_revisions_in_later_deliveries_win(spark, tmp_path):
                          ("Jan-22", "P", "A", "X", 2, 2, None, 0.0, 0.0, 0.0)]).coalesce(1).write.parquet(first)
     traffic_rows(spark, [("Jan-22", "P", "B", "X", 9, 9, 0.0, 0.0, 0.0, 0.0)]).coalesce(1).write.parquet(second)
     files = spark.read.parquet(first).inputFiles() + spark.read.parquet(second).inputFiles()
-    batches = traffic.delivery_batches(files)
+    batches = traffic.delivery_batches(files, files_per_batch=1)
     assert len(batches) == 2
     merged = traffic.merge_revisions(spark, batches, traffic.TRAFFIC_COLUMNS, traffic.TRAFFIC_KEY,
                                      str(tmp_path / "target"))
@@ -199,19 +196,20 @@ def test_out_of_window_rows_are_quarantined(spark, tmp_path):
 # ---- check-ins and headlines ---------------------------------------------------------------------
 
 
-def test_checkin_example(spark):
-    # Made-up check-in lines in the documented format, with odd spacing and case.
+def test_checkin_probabilities_and_report(spark):
+    # u70 is three times at l9 and once at l4; u81 four times at l4 and once at l2.
     lines = spark.createDataFrame([(x,) for x in [
-        "u1,l1,t", "U1 , L1,t", "u1,l2", "u2,l1,t\r", "u2,l3,t", "u3,l2,t", "u3,l2,t", "u3,l3,t", "", "   ",
-        "u4", "u5,,t", ",l9,t"]], "line string")
-    got = sorted((r["loc_id"], r["user_id"], round(r["probability"], 4))
-                 for r in checkins.checkin_probability(parse_checkin_lines(lines)).collect())
-    assert got == [("l1", "u1", 0.6667), ("l1", "u2", 0.5), ("l2", "u1", 0.3333), ("l2", "u3", 0.6667),
-                   ("l3", "u2", 0.5), ("l3", "u3", 0.3333)]
-    report = checkins.checkin_report(checkins.checkin_probability(parse_checkin_lines(lines)))
-    assert [r["line"] for r in report.orderBy("line_no").collect()] == [
-        '"l1"\t"u1,0.6667"', '"l1"\t"u2,0.5"', '"l2"\t"u3,0.6667"', '"l2"\t"u1,0.3333"', '"l3"\t"u2,0.5"',
-        '"l3"\t"u3,0.3333"']
+        "u70,l9,t", "U70 , L9,t", "u70,l9", "u70,l4,t", *["u81,l4,t\r"] * 4, "u81,l2", "", "  ", "u90", ",l4,t"]], "line string")
+    shares = checkins.checkin_probability(parse_checkin_lines(lines))
+    assert sorted((r["loc_id"], r["user_id"], r["probability"]) for r in shares.collect()) == [
+        ("l2", "u81", 0.2), ("l4", "u70", 0.25), ("l4", "u81", 0.8), ("l9", "u70", 0.75)]
+    assert [r["line"] for r in checkins.checkin_report(shares).orderBy("line_no").collect()] == [
+        '"l2"\t"u81,0.2"', '"l4"\t"u81,0.8"', '"l4"\t"u70,0.25"', '"l9"\t"u70,0.75"']
+
+
+def test_headline_year_ends_at_the_comma(spark):
+    lines = spark.createDataFrame([("20,ab cd",), (",x",), ("20110203,y",)], "line string")
+    assert [tuple(r) for r in parse_headline_lines(lines).collect()] == [("20", "ab cd"), ("", "x"), ("2011", "y")]
 
 
 def test_headline_terms_keep_text_after_the_first_comma(spark):
@@ -224,21 +222,16 @@ def test_headline_terms_keep_text_after_the_first_comma(spark):
 
 
 def test_top_terms_three_years(spark):
-    made_up = {  # invented headlines: each winning term occurs in one year only
-        "2003": ["council insurance welcomes", "council insurance welcomes", "council the", "shared"],
-        "2004": ["cowboys eels survive", "cowboys eels survive", "the shared"],
-        "2020": ["coronavirus china economy", "coronavirus china economy", "coronavirus", "coronavirus shared"],
-    }
-    lines = [(f"{y}0101,{h}",) for y, hs in made_up.items() for h in hs]
+    # No term is in two years, so each weighs its number of headlines times log10(3).
+    headlines = {"2011": ["harbour ferry", "harbour ferry", "harbour the"], "2012": ["kiln glaze"],
+                 "2013": ["orchard", "the orchard frost"]}
+    lines = [(f"{year}0704,{text}",) for year, texts in headlines.items() for text in texts]
     heads = parse_headline_lines(spark.createDataFrame(lines, "line string"))
     stop = read_stop_words(spark.createDataFrame([("the",)], "word string"))
-    top = terms.top_terms(terms.raw_weights(terms.term_frequency(terms.document_terms(heads, stop))), 3)
-    got = [(r["year"], r["term"], r["weight"]) for r in top.orderBy("year", "rank").collect()]
-    assert got == [
-        ("2003", "council", 1.431364), ("2003", "insurance", 0.954243), ("2003", "welcomes", 0.954243),
-        ("2004", "cowboys", 0.954243), ("2004", "eels", 0.954243), ("2004", "survive", 0.954243),
-        ("2020", "coronavirus", 1.908485), ("2020", "china", 0.954243), ("2020", "economy", 0.954243),
-    ]
+    top = terms.top_terms(terms.raw_weights(terms.term_frequency(terms.document_terms(heads, stop))), 2)
+    assert [(r["year"], r["term"], r["weight"]) for r in top.orderBy("year", "rank").collect()] == [
+        ("2011", "harbour", 1.431364), ("2011", "ferry", 0.954243), ("2012", "glaze", 0.477121),
+        ("2012", "kiln", 0.477121), ("2013", "orchard", 0.954243), ("2013", "frost", 0.477121)]
 
 
 def test_one_year_ranks_alphabetically_with_zero_weight(spark):
@@ -256,13 +249,46 @@ def _records(spark, r_lines, s_lines):
     return similarity.parse_records(spark.createDataFrame(rows, "side string, line string")).rows
 
 
-def test_similarity_example(spark):
-    recs = _records(spark, ["0 1 4 5 6", "1 2 3 6", "2 4 5 6"], ["0 1 4 6", "1 2 5 6", "2 3 5"])
-    got = sorted(tuple(r) for r in similarity.jaccard_join(recs, 0.5).collect())
-    assert got == [(0, 0, 0.75), (1, 1, 0.5), (2, 0, 0.5), (2, 1, 0.5)]
-    report = similarity.pair_report(similarity.jaccard_join(recs, 0.5))
-    assert [r["line"] for r in report.orderBy("line_no").collect()] == [
-        "(0,0)\t0.75", "(1,1)\t0.5", "(2,0)\t0.5", "(2,1)\t0.5"]
+def test_similar_records_and_report(spark):
+    # 10 and 20 share three of five elements, 10 and 22 two of four, 11 and 21 two of four.
+    recs = _records(spark, ["10 2 3 4 5", "11 7 8"], ["20 2 3 4 9", "21 7 8 9 1", "22 2 5"])
+    pairs = similarity.jaccard_join(recs, 0.5)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(10, 20, 0.6), (10, 22, 0.5), (11, 21, 0.5)]
+    assert [r["line"] for r in similarity.pair_report(pairs).orderBy("line_no").collect()] == [
+        "(10,20)\t0.6", "(10,22)\t0.5", "(11,21)\t0.5"]
+
+
+def test_pairs_survive_a_change_of_file_splits(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    rows = [(side, f"{i} {i} {i + 1} {i + 2}") for side in "rs" for i in range(300)]
+    spark.createDataFrame(rows, "side string, line string").coalesce(1).write.option("parquet.block.size", 1024).parquet(path)
+    pairs = similarity.jaccard_join(similarity.parse_records(spark.read.parquet(path)).rows, 0.9)
+    changed = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1",
+               "spark.sql.files.minPartitionNum": "50"}
+    before = {name: spark.conf.get(name, None) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        assert pairs.count() == 300
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_ingests_keep_a_quarantine_and_may_accept_nothing(spark, tmp_path):
+    lines = spark.createDataFrame([("r", "1 2 x"), ("r", "2 3")], "side string, line string")
+    assert [tuple(r) for r in similarity.ingest_set_records(lines, str(tmp_path / "s")).collect()] == [("r", 2, [3])]
+    assert [r["line"] for r in spark.read.parquet(str(tmp_path / "s/quarantine")).collect()] == ["1 2 x"]
+    unreadable = traffic_rows(spark, [("Foo-10", "Q", "K", "Norland", 1, 2, 0.0, 0.0, 0.0, 0.0)])
+    assert traffic.ingest_monthly(unreadable, traffic.TRAFFIC_COLUMNS, str(tmp_path / "t")).count() == 0
+    late = spark.createDataFrame([(1, 2, 3, "pv", dt.datetime(2038, 1, 1))], EVENT_SCHEMA)
+    assert behavior.ingest_events(late, str(tmp_path / "e")).count() == 0
+
+
+def test_unsmoothed_conversion_is_null_only_without_views(spark):
+    matrix = spark.createDataFrame([(1, 4, 1, 1, 1), (2, 0, 1, 0, 1)], "user_id long, pv long, cart long, fav long, buy long")
+    got = {r["user_id"]: tuple(r)[1:] for r in behavior.user_conversion(matrix, eps=None).collect()}
+    assert got == {1: (0.5, 0.5, 0.25), 2: (None, 1.0, None)}
 
 
 def test_similarity_edge_cases(spark):

@@ -1,6 +1,7 @@
 """Relational building blocks shared by the analyses."""
 
-from tidemark.operators.broadcast import join_small, with_scalars
+from tidemark.operators.broadcast import with_scalars
+from tidemark.operators.components import connected_components
 from tidemark.operators.merge import KeyedTable
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.setjoin import element_frequency, explode_sets, grid_split, jaccard_pairs, rarity_rank
@@ -9,11 +10,11 @@ from tidemark.operators.topk import top_k_per_group
 
 __all__ = [
     "KeyedTable",
+    "connected_components",
     "element_frequency",
     "explode_sets",
     "grid_split",
     "jaccard_pairs",
-    "join_small",
     "materialize",
     "number_rows",
     "rarity_rank",

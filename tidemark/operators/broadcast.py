@@ -1,26 +1,10 @@
-"""Joins against a small side whose size is checked before it is broadcast."""
+"""Attaching global aggregates to every row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting it only when it is proven small.
-
-    The lookup is counted first (a cheap action on a small table). Within the bound it
-    is broadcast, so ``big`` is not shuffled; beyond it the join is left to the planner
-    as a shuffled join.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row global aggregate to every row.

@@ -44,9 +44,6 @@ SEGMENT_FREQUENCY_ONLY = "Potential Loyalist"
 SEGMENT_RECENCY_ONLY = "Needing Attention"
 SEGMENT_NEITHER = "About to Sleep"
 
-# Below this estimated number of distinct values an exact count is cheap and is used.
-EXACT_DISTINCT_BELOW = 1_000
-
 
 def _ntz(value: str) -> Column:
     return F.to_timestamp_ntz(F.lit(value))
@@ -83,21 +80,11 @@ def dataset_profile(events: DataFrame) -> DataFrame:
 def dataset_profile_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """One row of estimated distinct users, items and categories.
 
-    One pass estimates all three with sketches merged map-side, so no distinct values
-    are shuffled. A column whose estimate is below ``EXACT_DISTINCT_BELOW`` is then
-    counted exactly, which is cheap at that size and removes the sketch's error on
-    small counts; the others keep the estimate from the first pass.
+    One pass estimates all three with sketches merged map-side, so no distinct values are
+    shuffled. Small counts are exact, since the sketches start as lists.
     """
     cols = {"users": "user_id", "items": "item_id", "categories": "category_id"}
-    estimate = events.agg(*[approx_distinct(c, lg_config_k).alias(name) for name, c in cols.items()]).first()
-    small = [name for name in cols if estimate[name] < EXACT_DISTINCT_BELOW]
-    if small:
-        exact = events.agg(*[F.count_distinct(cols[name]).alias(name) for name in small])
-    else:
-        exact = events.sparkSession.range(1)
-    return exact.select(*[
-        (F.col(name) if name in small else F.lit(estimate[name])).cast("long").alias(name) for name in cols
-    ])
+    return events.agg(*[approx_distinct(c, lg_config_k).cast("long").alias(name) for name, c in cols.items()])
 
 
 def events_per_user(events: DataFrame) -> DataFrame:
@@ -163,17 +150,21 @@ def behavior_totals(events: DataFrame) -> DataFrame:
 # ---- conversion and funnel ---------------------------------------------------------------
 
 
-def user_conversion(matrix: DataFrame, eps: float = CONVERSION_EPS) -> DataFrame:
+def user_conversion(matrix: DataFrame, eps: float | None = CONVERSION_EPS) -> DataFrame:
     """Per-user rates: views to intent ``(cart+fav+eps)/(pv+eps)``, intent to buy
-    ``buy/(cart+fav)`` (0 without intent) and views to buy ``(buy+eps)/(pv+eps)``."""
+    ``buy/(cart+fav)`` (0 without intent) and views to buy ``(buy+eps)/(pv+eps)``.
+
+    With ``eps=None`` the rates are not smoothed, and those of a user without views are null.
+    """
     intent = F.col("cart") + F.col("fav")
-    pv = F.col("pv") + F.lit(eps)
+    smooth = F.lit(eps or 0.0)
+    per_view = lambda events: F.try_divide(events + smooth, F.col("pv") + smooth)
     return matrix.select(
         "user_id",
-        ((intent + F.lit(eps)) / pv).alias("pv_to_intent"),
+        per_view(intent).alias("pv_to_intent"),
         F.when(intent > 0, F.col("buy").cast("double") / intent.cast("double")).otherwise(F.lit(0.0))
         .alias("intent_to_buy"),
-        ((F.col("buy") + F.lit(eps)) / pv).alias("pv_to_buy"),
+        per_view(F.col("buy")).alias("pv_to_buy"),
     )
 
 
@@ -359,7 +350,6 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "event_time", "date"]
-ACCEPTED = "status=accepted"
 QUARANTINE = "status=quarantine"
 
 
@@ -382,16 +372,14 @@ def ingest_events(raw: DataFrame, out_path: str) -> DataFrame:
     """Write accepted events partitioned by date under ``status=accepted`` and rejected
     ones under ``status=quarantine`` in one pass; return the accepted table.
 
-    Each task writes its own rows into the date folders, so no shuffle is needed and a
-    busy day is spread over as many files as there are tasks.
+    Rows are rebalanced by folder before the write, so small days get one file each, and
+    adaptive execution splits a busy day over several.
     """
-    write_table(classify_events(raw), out_path, partition_by=["status", "date"])
-    return read_accepted_events(raw.sparkSession, out_path)
-
-
-def read_accepted_events(spark: SparkSession, out_path: str) -> DataFrame:
-    table = spark.read.option("basePath", f"{out_path}/{ACCEPTED}").parquet(f"{out_path}/{ACCEPTED}")
-    return table.select(*EVENT_COLUMNS[:-1], F.col("date").cast("date").alias("date"))
+    table = classify_events(raw)
+    write_table(table.hint("rebalance", "status", "date"), out_path, partition_by=["status", "date"])
+    # With the schema given, a table without an accepted row reads as empty.
+    written = raw.sparkSession.read.schema(table.schema).parquet(out_path)
+    return written.where("status = 'accepted'").select(*EVENT_COLUMNS)
 
 
 # ---- whole jobs over a folder of tables -------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import decimal_text, round_half_even
 from tidemark.functions.sketches import approx_distinct
 from tidemark.functions.text import distinct_terms, words
-from tidemark.operators.broadcast import join_small, with_scalars
+from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.setjoin import jaccard_pairs
 from tidemark.operators.topk import top_k_per_group
@@ -31,7 +31,7 @@ APPROX_YEARS_LG_K = 12
 def document_terms(headlines: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """``(year, term)`` for every distinct non-stop-word term of every headline."""
     terms = headlines.select("year", F.explode(distinct_terms(F.col("text"))).alias("term"))
-    return join_small(terms, stop_terms.select("term"), "term", "left_anti").select("year", "term")
+    return terms.join(stop_terms.select("term"), "term", "left_anti").select("year", "term")
 
 
 def term_frequency(terms: DataFrame) -> DataFrame:
@@ -122,11 +122,9 @@ def similar_headlines(headlines: DataFrame, stop_terms: DataFrame, tau: float =
         headlines.select("year", "text").distinct().withColumn("hid", F.monotonically_increasing_id()),
         "headline-keys",
     )
-    members = join_small(
-        distinct_headlines.select("hid", "year", F.explode(distinct_terms(F.col("text"))).alias("term")),
-        stop_terms.select("term"),
-        "term",
-        "left_anti",
+    members = (
+        distinct_headlines.select("hid", "year", F.explode(distinct_terms(F.col("text"))).alias("term"))
+        .join(stop_terms.select("term"), "term", "left_anti")
     )
     # A headline's term set is bounded by its line, so it is gathered as an array for
     # verifying candidate pairs.
@@ -275,10 +273,10 @@ WHITESPACE_RE2 = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}
 
 def _headline_terms_sql(one_per_text: bool = False) -> str:
     source = (
-        "SELECT row_number() OVER () AS hid, year, text FROM (SELECT DISTINCT substr(line, 1, 4) AS year,"
+        "SELECT row_number() OVER () AS hid, year, text FROM (SELECT DISTINCT substr(split_part(line, ',', 1), 1, 4) AS year,"
         " substr(line, strpos(line, ',') + 1) AS text FROM headline_lines WHERE strpos(line, ',') > 0)"
         if one_per_text else
-        "SELECT row_number() OVER () AS hid, substr(line, 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text"
+        "SELECT row_number() OVER () AS hid, substr(split_part(line, ',', 1), 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text"
         " FROM headline_lines WHERE strpos(line, ',') > 0"
     )
     return f"""
@@ -322,7 +320,7 @@ SELECT a.year, a.term, a.tf, coalesce(b.tf, 0)::BIGINT AS prev_tf, (a.tf - coale
 FROM tf a LEFT JOIN tf b ON b.term = a.term AND TRY_CAST(b.year AS INTEGER) + 1 = TRY_CAST(a.year AS INTEGER)"""
 
 PARSE_HEADLINE_LINES_SQL = """
-SELECT substr(line, 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text
+SELECT substr(split_part(line, ',', 1), 1, 4) AS year, substr(line, strpos(line, ',') + 1) AS text
 FROM headline_lines WHERE strpos(line, ',') > 0"""
 
 READ_STOP_WORDS_SQL = f"""

@@ -8,6 +8,8 @@ Exact repeated rows (re-sent data) count once wherever the analysis says so.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -261,7 +263,6 @@ def demand_vs_capacity(traffic: DataFrame, seats: DataFrame) -> DataFrame:
 # ---- ingest and upserts ---------------------------------------------------------------------
 
 
-CLEAN = "status=clean"
 QUARANTINE = "status=quarantine"
 
 
@@ -274,23 +275,23 @@ def ingest_monthly(raw: DataFrame, columns: list[str], out_path: str) -> DataFra
     """
     rows = raw.select(*columns).distinct().withColumn("month", month_from_label(F.col("month_label")))
     status = F.when(F.col("month").isNull(), "quarantine").otherwise("clean")
-    write_table(rows.select("month", *columns, status.alias("status")), out_path, partition_by=["status"])
-    return raw.sparkSession.read.parquet(f"{out_path}/{CLEAN}").select("month", *columns)
+    table = rows.select("month", *columns, status.alias("status"))
+    write_table(table, out_path, partition_by=["status"])
+    # With the schema given, a table without a clean row reads as empty.
+    return raw.sparkSession.read.schema(table.schema).parquet(out_path).where("status = 'clean'").select("month", *columns)
 
 
-def delivery_batches(files: list[str], max_batches: int = 4) -> list[list[str]]:
-    """Group the files of a table, in name order, into at most ``max_batches`` consecutive
-    deliveries; each delivery is applied as one batch."""
-    ordered = sorted(files)
-    size = max(1, -(-len(ordered) // max_batches))
-    return [ordered[i:i + size] for i in range(0, len(ordered), size)]
+def delivery_batches(files: list[str], files_per_batch: int = 100) -> list[list[str]]:
+    """Group the files of a table, in name order, into deliveries of ``files_per_batch`` files;
+    each delivery is applied as one batch. Names may be URL-encoded, as Spark lists them."""
+    ordered = sorted(unquote(file) for file in files)
+    return [ordered[i:i + files_per_batch] for i in range(0, len(ordered), files_per_batch)]
 
 
 def merge_revisions(spark: SparkSession, batches: list[list[str]], columns: list[str], keys: list[str],
                     target_path: str) -> DataFrame:
     """Apply each delivery (a list of files) in turn to a keyed target; within a delivery
-    the row latest in file order wins a key. The last delivery is then applied again,
-    which changes nothing, and the target is returned."""
+    the row latest in file order wins a key. Returns the target."""
     target = KeyedTable(spark, target_path, keys)
 
     def load(files: list[str]) -> DataFrame:
@@ -299,8 +300,6 @@ def merge_revisions(spark: SparkSession, batches: list[list[str]], columns: list
 
     for number, files in enumerate(batches):
         target.merge(load(files), number, order="pos")
-    if batches:
-        target.merge(load(batches[-1]), len(batches) - 1, order="pos")
     return target.read([*columns])
 
 

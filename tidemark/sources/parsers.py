@@ -39,12 +39,13 @@ def parse_headline_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """``yyyyMMdd,text`` lines to ``(year, text)``.
 
     The line is cut at its first comma; the text keeps later commas, spaces and case.
-    Lines without a comma are skipped. The year is the date's first four characters.
+    Lines without a comma are skipped. The year is the first four characters of the date
+    before the comma, or all of a shorter one.
     """
     value = F.col(line)
     comma = F.instr(value, ",")
     return lines.where(comma > 0).select(
-        F.substring(value, 1, 4).alias("year"),
+        F.substring(F.substring_index(value, ",", 1), 1, 4).alias("year"),
         F.substring(value, comma + 1, F.length(value)).alias("text"),
     )
 

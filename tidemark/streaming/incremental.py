@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.broadcast import join_small
 from tidemark.operators.merge import KeyedTable
 from tidemark.plans.behavior import EVENT_COLUMNS, classify_events, in_window
 from tidemark.plans.checkins import probability_from_counts
@@ -142,7 +141,7 @@ def checkin_probability_stream(lines: DataFrame, target: str, checkpoint: str) -
 def term_frequency_stream(lines: DataFrame, stop_terms: DataFrame, target: str, checkpoint: str) -> DataFrame:
     headlines = parse_headline_lines(lines)
     terms = headlines.select("year", F.explode(distinct_terms(F.col("text"))).alias("term"))
-    kept = join_small(terms, stop_terms.select("term"), "term", "left_anti")
+    kept = terms.join(stop_terms.select("term"), "term", "left_anti")
     counts = kept.groupBy("year", "term").agg(F.count(F.lit(1)).alias("tf"))
     return maintain_aggregate(counts, ["year", "term"], target, checkpoint).select("year", "term", "tf")
 
