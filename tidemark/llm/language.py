@@ -78,7 +78,7 @@ class LanguageModel:
 def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge: float = 1e-3) -> LanguageModel:
     """Fit on (label, text); without an example every text is undetermined."""
     grams = [gram_slots(text) for text in examples["text"]]
-    examples = examples.assign(grams=grams)[[len(g) > 0 for g in grams]]
+    examples = examples.assign(grams=grams)[np.array([len(g) > 0 for g in grams], bool)]
     languages = tuple(sorted(examples["label"].unique()))
     if not languages:
         return LanguageModel((), np.zeros((GRAM_SLOTS, 0), np.float32))

@@ -100,7 +100,7 @@ class _Lines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if self.unseen:
+        if self.unseen or data.startswith("<!--"):  # an unclosed comment comes as text
             return
         if self.fresh:
             if not data.strip():
