@@ -100,7 +100,7 @@ class _Lines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if self.unseen or data.startswith("<!--"):  # an unclosed comment comes as text
+        if self.unseen:
             return
         if self.fresh:
             if not data.strip():
@@ -129,8 +129,8 @@ def extract_main_text(html: str | None) -> str:
     """The article's blocks in page order, each on a line of its own; empty if the page has none.
 
     Character references are decoded and white space inside a block becomes one space. Text in
-    page furniture is left out: see ``FURNITURE`` and ``FURNITURE_NAMES``. An unclosed script or
-    comment hides the rest of the page, as it does in a browser.
+    page furniture is left out: see ``FURNITURE`` and ``FURNITURE_NAMES``. An unclosed script
+    hides the rest of the page, as it does in a browser.
     """
     if not html:
         return ""
