@@ -12,7 +12,7 @@ from tidemark.session import local_session
 
 RAW_TABLES = [
     "city_pair_traffic", "flight_seats", "shop_events", "checkin_lines", "headline_lines", "stop_words",
-    "set_record_lines",
+    "set_record_lines", "route_passengers",
 ]
 
 

@@ -19,7 +19,7 @@ from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.common import materialize, report_sections
 from tidemark.session import new_work_dir
 from tidemark.sources.sinks import write_table
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_csv_table, read_table
 
 # The collection window: start inclusive, end exclusive, local time as stored.
 WINDOW_START = "2017-11-25 00:00:00"
@@ -176,6 +176,49 @@ def user_conversion_percent(matrix: DataFrame, eps: float = CONVERSION_EPS) -> D
     )
 
 
+def conversion_rate_summary(matrix: DataFrame) -> DataFrame:
+    """``(rate, users, mean, median)`` of the per-user conversion rates without smoothing.
+
+    A user whose divisor is 0 has no such rate and is left out of it.
+    """
+    intent = F.col("cart") + F.col("fav")
+    rates = {
+        "pv_to_intent": F.try_divide(intent, F.col("pv")),
+        "intent_to_buy": F.try_divide(F.col("buy"), intent),
+        "pv_to_buy": F.try_divide(F.col("buy"), F.col("pv")),
+    }
+    summary = matrix.agg(*[
+        F.struct(F.lit(name).alias("rate"), F.count(rate).alias("users"), F.avg(rate).alias("mean"),
+                 F.median(rate).alias("median")).alias(name)
+        for name, rate in rates.items()
+    ])
+    return summary.select(F.inline(F.array(*rates)))
+
+
+def purchase_paths(events: DataFrame) -> DataFrame:
+    """``(viewed, carted, favourited, purchases, mean_hours)``: what came before each purchase of an item.
+
+    Only events of the same user and item that are strictly earlier than the purchase count.
+    ``mean_hours`` is the mean time from the first of them to the purchase. The first event of
+    each kind decides, so a pair of user and item needs one row of minima and no sorting.
+    """
+    pair = ["user_id", "item_id"]
+    kinds = {"viewed": "pv", "carted": "cart", "favourited": "fav"}
+    first = events.where(F.col("behavior").isin(*kinds.values())).groupBy(*pair).agg(
+        *[F.min(F.when(_is(kind), F.col("event_time"))).alias(f"first_{name}") for name, kind in kinds.items()])
+    bought = purchases(events).groupBy(*pair, "event_time").agg(F.count(F.lit(1)).alias("n"))
+    earlier = {name: F.coalesce(F.col(f"first_{name}") < F.col("event_time"), F.lit(False)) for name in kinds}
+    gap = F.col("event_time") - F.least(*[F.col(f"first_{name}") for name in kinds])
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    hours = part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600
+    paths = bought.join(first, pair, "left").select(*[is_earlier.alias(name) for name, is_earlier in earlier.items()], "n",
+                                                    hours.alias("hours"))
+    any_earlier = F.col("viewed") | F.col("carted") | F.col("favourited")
+    return paths.groupBy(*kinds).agg(
+        F.sum("n").alias("purchases"),
+        (F.sum(F.when(any_earlier, F.col("hours") * F.col("n"))) / F.sum("n")).alias("mean_hours"))
+
+
 def _funnel_counts() -> list[Column]:
     return [
         F.count_if(_is("pv")).alias("s1"),
@@ -382,6 +425,34 @@ def ingest_events(raw: DataFrame, out_path: str) -> DataFrame:
     return written.where("status = 'accepted'").select(*EVENT_COLUMNS)
 
 
+# Column headers of the published CSV file and the names used here.
+EVENT_CSV_HEADERS = {"userID": "user_id", "itemID": "item_id", "category": "category_id", "behavior": "behavior", "date": "date"}
+
+
+def import_event_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Write the published CSV form of the event log as a typed table; return its readable records.
+
+    Columns are found by their headers. A record is readable if its ids are 64-bit integers and
+    its date is a calendar date (``yyyy-MM-dd``); it goes under ``status=accepted``. The others go
+    under ``status=quarantine`` with their fields as they were, in ``raw``.
+    """
+    raw = read_csv_table(spark, csv_path, rename=EVENT_CSV_HEADERS, line_breaks_in_fields=True)
+    typed = {name: F.when(F.col(name).rlike("^[+-]?[0-9]+$"), F.col(name).try_cast("long"))
+             for name in ("user_id", "item_id", "category_id")}
+    typed |= {"behavior": F.col("behavior"),
+              "date": F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("date").try_cast("date"))}
+    readable = F.lit(True)
+    for name in ("user_id", "item_id", "category_id", "date"):
+        readable = readable & typed[name].isNotNull()
+    table = raw.select(
+        *[value.alias(name) for name, value in typed.items()],
+        F.when(~readable, F.struct(*typed)).alias("raw"),
+        F.when(readable, "accepted").otherwise("quarantine").alias("status"),
+    )
+    write_table(table, out_path, partition_by=["status"])
+    return spark.read.schema(table.schema).parquet(out_path).where("status = 'accepted'").select(*typed)
+
+
 # ---- whole jobs over a folder of tables -------------------------------------------------------
 
 
@@ -472,6 +543,20 @@ def run_user_conversion_percent(spark, root):
     return user_conversion_percent(behavior_matrix(events(spark, root)))
 
 
+def run_conversion_rate_summary(spark, root):
+    """Mean and median of the users' conversion rates without smoothing. Reads its input from the
+    tables in ``root``.
+    """
+    return conversion_rate_summary(behavior_matrix(events(spark, root)))
+
+
+def run_purchase_paths(spark, root):
+    """What shoppers did with an item before buying it, and how long they took. Reads its input from
+    the tables in ``root``.
+    """
+    return purchase_paths(events(spark, root))
+
+
 def run_funnel(spark, root):
     """Three stages counted in events: page views, cart or favourite, purchases; each as a
     percentage of page views, null when there are none. Reads its input from the tables in
@@ -752,3 +837,18 @@ FROM ev GROUP BY category_id"""
 INGEST_SHOP_EVENTS_SQL = _EVENTS_SQL + """
 SELECT user_id, item_id, category_id, behavior, event_time, date FROM ev
 WHERE behavior IN ('pv', 'cart', 'fav', 'buy')"""
+
+CONVERSION_RATE_SUMMARY_SQL = _MATRIX_SQL + """,
+r AS (SELECT unnest(['pv_to_intent', 'intent_to_buy', 'pv_to_buy']) AS rate,
+             unnest([CASE WHEN pv > 0 THEN (cart + fav) / pv END, CASE WHEN cart + fav > 0 THEN buy / (cart + fav) END,
+                     CASE WHEN pv > 0 THEN buy / pv END]) AS value FROM m)
+SELECT rate, count(value)::BIGINT AS users, avg(value) AS mean, median(value) AS median FROM r GROUP BY rate"""
+
+PURCHASE_PATHS_SQL = _EVENTS_SQL + """,
+b AS (SELECT row_number() OVER () AS n, user_id, item_id, event_time FROM ev WHERE behavior = 'buy'),
+p AS (SELECT b.n, coalesce(bool_or(e.behavior = 'pv'), false) AS viewed, coalesce(bool_or(e.behavior = 'cart'), false) AS carted,
+             coalesce(bool_or(e.behavior = 'fav'), false) AS favourited,
+             (epoch_us(any_value(b.event_time)) - epoch_us(min(e.event_time))) / 3.6e9 AS hours
+      FROM b LEFT JOIN ev e ON e.user_id = b.user_id AND e.item_id = b.item_id AND e.event_time < b.event_time
+                               AND e.behavior IN ('pv', 'cart', 'fav') GROUP BY b.n)
+SELECT viewed, carted, favourited, count(*)::BIGINT AS purchases, avg(hours) AS mean_hours FROM p GROUP BY ALL"""

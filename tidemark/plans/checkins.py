@@ -3,13 +3,13 @@ location-ordered text report, and users with similar sets of visited locations."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import decimal_text, round_half_even
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.setjoin import jaccard_pairs
-from tidemark.sources.parsers import parse_checkin_lines
+from tidemark.sources.parsers import parse_checkin_lines, parse_timed_checkins
 from tidemark.sources.sinks import write_numbered_lines
 from tidemark.sources.tables import read_lines, read_table
 
@@ -61,6 +61,25 @@ def similar_checkin_users(checkins: DataFrame, tau: float = 0.5) -> DataFrame:
     )
 
 
+def checkin_moves(checkins: DataFrame) -> DataFrame:
+    """``(from_loc, to_loc, moves, users)``: how often users went from one location straight to another.
+
+    A user's check-ins are ordered by time, then location. They are first followed within each
+    hour, and then from hour to hour through the last and first check-in of each, so not even
+    a user with a large share of all check-ins is sorted in one task.
+    """
+    place = F.struct("time", "loc_id")
+    timed = checkins.select("user_id", F.date_trunc("hour", "time").alias("hour"), place.alias("place"))
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("place")
+    within = timed.select("user_id", F.lag("place.loc_id").over(in_hour).alias("from_loc"), F.col("place.loc_id").alias("to_loc"))
+    hours = timed.groupBy("user_id", "hour").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    between = hours.select("user_id", F.lag("last.loc_id").over(by_hour).alias("from_loc"), F.col("first.loc_id").alias("to_loc"))
+    moves = within.unionByName(between).where("from_loc != to_loc")
+    per_user = moves.groupBy("from_loc", "to_loc", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("from_loc", "to_loc").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("users"))
+
+
 def checkin_probability_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """End-to-end job: check-in text lines in, the location-ordered report out.
 
@@ -102,6 +121,13 @@ def run_similar_checkin_users(spark: SparkSession, root: str, tau: float = 0.5)
     return similar_checkin_users(_checkins(spark, root), tau)
 
 
+def run_checkin_moves(spark: SparkSession, root: str) -> DataFrame:
+    """How often users went from one location straight to another. Reads its input from the tables
+    in ``root``.
+    """
+    return checkin_moves(parse_timed_checkins(read_table(spark, root, "checkin_lines")))
+
+
 # ---- reference SQL (DuckDB) over the raw tables ------------------------------------------
 
 _CHECKINS_SQL = r"""
@@ -132,3 +158,18 @@ SELECT ua AS user_a, ub AS user_b, round_even(i / (sa.n + sb.n - i) * 1e6, 0) /
 FROM shared JOIN sizes sa ON sa.user_id = ua JOIN sizes sb ON sb.user_id = ub
 WHERE i * 2 >= sa.n + sb.n - i"""
 
+
+CHECKIN_MOVES_SQL = r"""
+WITH f AS (
+  SELECT list_transform(string_split(lower(line), ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS parts
+  FROM checkin_lines
+), c AS (
+  SELECT parts[1] AS user_id, parts[2] AS loc_id, try_cast(upper(parts[3]) AS TIMESTAMP) AS time
+  FROM f WHERE parts[1] <> '' AND parts[2] <> ''
+    AND regexp_full_match(parts[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}t[0-9]{2}:[0-9]{2}:[0-9]{2}z')
+), m AS (
+  SELECT user_id, lag(loc_id) OVER (PARTITION BY user_id ORDER BY time, loc_id) AS from_loc, loc_id AS to_loc
+  FROM c WHERE time IS NOT NULL
+)
+SELECT from_loc, to_loc, count(*)::BIGINT AS moves, count(DISTINCT user_id)::BIGINT AS users
+FROM m WHERE from_loc <> to_loc GROUP BY ALL"""

@@ -260,6 +260,39 @@ def demand_vs_capacity(traffic: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
+def route_load_factor(passengers: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per month and directed nonstop route: passengers carried, seats offered and their ratio.
+
+    Exact repeated rows count once in each table. Routes found in only one of them are left out,
+    and the ratio is null without seats.
+    """
+    route = ["month_label", "route"]
+    carried = passengers.distinct().groupBy(*route).agg(F.sum("passengers").alias("passengers"))
+    nonstop = seats.select(*SEAT_COLUMNS).distinct().where((F.col("stops") == 0) & F.col("route").contains("-"))
+    offered = nonstop.groupBy(*route).agg(F.sum("max_seats").alias("max_seats"))
+    return carried.join(offered, route).select(
+        *route, "passengers", "max_seats", F.try_divide("passengers", "max_seats").alias("load_factor"))
+
+
+def city_pair_market_report(traffic: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per year and city pair: passengers, their change on the calendar year before, seats and airlines.
+
+    Exact repeated rows count once. Pairs found in only one table have nulls for the other, and
+    the change is null unless both years have passengers.
+    """
+    pair = ["year", "home_port", "foreign_port"]
+    carried = traffic.select(*TRAFFIC_COLUMNS).distinct().groupBy(*pair).agg(F.sum("passengers_total").alias("passengers"))
+    offered = (
+        seats.select(*SEAT_COLUMNS).distinct()
+        .groupBy("year", F.col("home_city").alias("home_port"), F.col("foreign_city").alias("foreign_port"))
+        .agg(F.sum("max_seats").alias("max_seats"), F.count_distinct("airline").alias("airlines"))
+    )
+    by_year = Window.partitionBy("home_port", "foreign_port").orderBy("year")  # one row a year
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("passengers").over(by_year))
+    return carried.join(offered, pair, "full").select(
+        *pair, "passengers", (F.col("passengers") - before).alias("passengers_change"), "max_seats", "airlines")
+
+
 # ---- ingest and upserts ---------------------------------------------------------------------
 
 
@@ -385,6 +418,18 @@ def run_airline_route_share(spark, root):
     return airline_route_share(_seats(spark, root))
 
 
+def run_route_load_factor(spark, root):
+    """Passengers carried against seats offered per month and nonstop route. Reads its input from
+    the tables in ``root``.
+    """
+    return route_load_factor(read_table(spark, root, "route_passengers"), _seats(spark, root))
+
+
+def run_city_pair_market_report(spark, root):
+    """How well each city pair is served from year to year. Reads its input from the tables in ``root``."""
+    return city_pair_market_report(_traffic(spark, root), _seats(spark, root))
+
+
 def run_demand_vs_capacity(spark, root):
     """Passengers against seats per month, over ports present in both tables that month. Reads its
     input from the tables in ``root``.
@@ -567,3 +612,20 @@ SELECT * EXCLUDE (pos) FROM (
   SELECT *, row_number() OVER () AS pos FROM flight_seats)
 QUALIFY row_number() OVER (PARTITION BY month_label, airline, home_city, foreign_city, in_out, route
                            ORDER BY pos DESC) = 1"""
+
+ROUTE_LOAD_FACTOR_SQL = f"""
+WITH p AS (SELECT month_label, route, sum(passengers)::BIGINT AS passengers
+           FROM (SELECT DISTINCT * FROM route_passengers) GROUP BY ALL),
+s AS (SELECT month_label, route, sum(max_seats)::BIGINT AS max_seats
+      FROM {_S} WHERE stops = 0 AND contains(route, '-') GROUP BY ALL)
+SELECT month_label, route, passengers, max_seats,
+       CASE WHEN max_seats <> 0 THEN passengers / max_seats END AS load_factor
+FROM p JOIN s USING (month_label, route)"""
+
+CITY_PAIR_MARKET_REPORT_SQL = f"""
+WITH p AS (SELECT year, home_port, foreign_port, sum(passengers_total)::BIGINT AS passengers FROM {_T} GROUP BY ALL),
+s AS (SELECT year, home_city AS home_port, foreign_city AS foreign_port, sum(max_seats)::BIGINT AS max_seats,
+             count(DISTINCT airline)::BIGINT AS airlines FROM {_S} GROUP BY ALL)
+SELECT year, home_port, foreign_port, p.passengers, p.passengers - b.passengers AS passengers_change, max_seats, airlines
+FROM p FULL JOIN s USING (year, home_port, foreign_port)
+LEFT JOIN (SELECT year + 1 AS year, home_port, foreign_port, passengers FROM p) b USING (year, home_port, foreign_port)"""

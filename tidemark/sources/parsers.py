@@ -35,6 +35,23 @@ def parse_checkin_lines(lines: DataFrame, line: str = "line", delimiter: str = "
     )
 
 
+def parse_timed_checkins(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``user,location,time`` lines to ``(user_id, loc_id, time)``, read like ``parse_checkin_lines``.
+
+    Lines whose third field is not a real time of the form ``2009-05-01T10:00:00Z`` are skipped too.
+    """
+    fields = F.split(F.lower(F.col(line)), ",")
+    text = trim_whitespace(F.get(fields, 2))
+    date_and_time = F.concat_ws(" ", F.substring(text, 1, 10), F.substring(text, 12, 8))
+    well_formed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}t[0-9]{2}:[0-9]{2}:[0-9]{2}z$")
+    parsed = lines.select(
+        trim_whitespace(F.get(fields, 0)).alias("user_id"),
+        trim_whitespace(F.get(fields, 1)).alias("loc_id"),
+        F.when(well_formed, date_and_time.try_cast("timestamp_ntz")).alias("time"),
+    )
+    return parsed.where((F.col("user_id") != "") & (F.col("loc_id") != "") & F.col("time").isNotNull())
+
+
 def parse_headline_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """``yyyyMMdd,text`` lines to ``(year, text)``.
 

@@ -18,14 +18,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, rename: dict[str, str] | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, rename: dict[str, str] | None = None,
+    line_breaks_in_fields: bool = False,
 ) -> DataFrame:
     """Headered CSV scan, with an explicit schema when given, otherwise every column as text.
 
     No inference pass is made over the data; callers cast the text columns they need.
     ``rename`` maps source headers to column names, e.g. ``{"Month": "month_label"}``.
+    Quotes inside quoted fields are doubled. A quoted empty field is an empty text and an unquoted
+    one is null. With ``line_breaks_in_fields`` quoted fields may
+    span lines; each file is then read by one task, so large data should come in many files.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks_in_fields)
+    reader = reader.option("nullValue", "\0")  # by default quoted empty fields would be null as well
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)

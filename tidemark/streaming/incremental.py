@@ -88,15 +88,11 @@ def ingest_event_stream(events: DataFrame, out_path: str, checkpoint: str) -> Da
     """Write in-window events with a known behaviour under ``status=accepted``, partitioned
     by date, and the rest under ``status=quarantine``, exactly once through the file
     sink's commit log; return the accepted table written so far."""
-    _drain(
-        classify_events(events).writeStream.format("parquet").partitionBy("status", "date").option("path", out_path),
-        checkpoint,
-    )
-    spark = events.sparkSession
-    written = spark.read.parquet(out_path)
-    return written.where(F.col("status") == "accepted").select(
-        *EVENT_COLUMNS[:-1], F.col("date").cast("date").alias("date")
-    )
+    table = classify_events(events)
+    _drain(table.writeStream.format("parquet").partitionBy("status", "date").option("path", out_path), checkpoint)
+    # With the schema given, a table without an accepted row reads as empty.
+    written = events.sparkSession.read.schema(table.schema).parquet(out_path)
+    return written.where(F.col("status") == "accepted").select(*EVENT_COLUMNS)
 
 
 def behavior_totals_stream(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
