@@ -59,6 +59,19 @@ def _is(behavior: str) -> Column:
     return F.col("behavior") == behavior
 
 
+def tally(events: DataFrame, *columns: str) -> DataFrame:
+    """Equal events as one row with their number ``n``, written once for analyses that read it repeatedly."""
+    return materialize(events.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")), "event-tally")
+
+
+def _count(events: DataFrame, behavior: str | None = None) -> Column:
+    """The number of events, or of those with one behaviour; rows of a ``tally`` count ``n`` times."""
+    wanted = F.lit(True) if behavior is None else _is(behavior)
+    if "n" not in events.columns:
+        return F.count_if(wanted)
+    return F.coalesce(F.sum(F.when(wanted, F.col("n"))), F.lit(0))
+
+
 def purchases(events: DataFrame) -> DataFrame:
     return events.where(_is("buy"))
 
@@ -88,7 +101,7 @@ def dataset_profile_approx(events: DataFrame, lg_config_k: int = 14) -> DataFram
 
 
 def events_per_user(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return events.groupBy("user_id").agg(_count(events).alias("n"))
 
 
 def mean_and_median(per_user: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ def item_popularity(events: DataFrame) -> DataFrame:
 
 def top_per_behavior(events: DataFrame, column: str, k: int = 10) -> DataFrame:
     """The k most frequent values of ``column`` per behaviour, ties by the smaller value."""
-    counts = events.groupBy("behavior", column).agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy("behavior", column).agg(_count(events).alias("events"))
     ranked = top_k_per_group(counts, ["behavior"], [F.col("events").desc(), F.col(column).asc()], k)
     return ranked.select("behavior", "rank", column, "events")
 
@@ -136,15 +149,12 @@ def top_categories(events: DataFrame, k: int = 10) -> DataFrame:
 def behavior_matrix(events: DataFrame) -> DataFrame:
     """Per-user event counts for each behaviour, zero-filled."""
     return events.groupBy("user_id").agg(
-        F.count_if(_is("buy")).alias("buy"),
-        F.count_if(_is("cart")).alias("cart"),
-        F.count_if(_is("fav")).alias("fav"),
-        F.count_if(_is("pv")).alias("pv"),
+        *[_count(events, behavior).alias(behavior) for behavior in ("buy", "cart", "fav", "pv")]
     )
 
 
 def behavior_totals(events: DataFrame) -> DataFrame:
-    return events.groupBy("behavior").agg(F.count(F.lit(1)).alias("events"))
+    return events.groupBy("behavior").agg(_count(events).alias("events"))
 
 
 # ---- conversion and funnel ---------------------------------------------------------------
@@ -219,11 +229,11 @@ def purchase_paths(events: DataFrame) -> DataFrame:
         (F.sum(F.when(any_earlier, F.col("hours") * F.col("n"))) / F.sum("n")).alias("mean_hours"))
 
 
-def _funnel_counts() -> list[Column]:
+def _funnel_counts(events: DataFrame) -> list[Column]:
     return [
-        F.count_if(_is("pv")).alias("s1"),
-        (F.count_if(_is("cart")) + F.count_if(_is("fav"))).alias("s2"),
-        F.count_if(_is("buy")).alias("s3"),
+        _count(events, "pv").alias("s1"),
+        (_count(events, "cart") + _count(events, "fav")).alias("s2"),
+        _count(events, "buy").alias("s3"),
     ]
 
 
@@ -243,18 +253,18 @@ def _funnel_rows(counts: DataFrame, keys: list[str]) -> DataFrame:
 def funnel(events: DataFrame) -> DataFrame:
     """Three stages counted in events: page views, cart or favourite, purchases; each as a
     percentage of page views, null when there are none."""
-    return _funnel_rows(events.agg(*_funnel_counts()), [])
+    return _funnel_rows(events.agg(*_funnel_counts(events)), [])
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:
     """The funnel for each date having any event."""
-    return _funnel_rows(events.groupBy("date").agg(*_funnel_counts()), ["date"])
+    return _funnel_rows(events.groupBy("date").agg(*_funnel_counts(events)), ["date"])
 
 
 def daily_funnel_by_category(events: DataFrame) -> DataFrame:
     """The three-stage funnel for each date and item category having any event, to see
     where each category loses shoppers from day to day."""
-    return _funnel_rows(events.groupBy("date", "category_id").agg(*_funnel_counts()), ["date", "category_id"])
+    return _funnel_rows(events.groupBy("date", "category_id").agg(*_funnel_counts(events)), ["date", "category_id"])
 
 
 # ---- purchases, recency and frequency ------------------------------------------------------
@@ -282,7 +292,7 @@ def recency_frequency(events: DataFrame) -> DataFrame:
     event log again.
     """
     per_buyer = materialize(
-        purchases(events).groupBy("user_id").agg(F.max("date").alias("last_date"), F.count(F.lit(1)).alias("frequency")),
+        purchases(events).groupBy("user_id").agg(F.max("date").alias("last_date"), _count(events).alias("frequency")),
         "buyers",
     )
     anchor = per_buyer.agg(F.date_add(F.max("last_date"), 1).alias("anchor"))
@@ -358,17 +368,17 @@ def category_conversion(events: DataFrame) -> DataFrame:
 # ---- activity per user ------------------------------------------------------------------------
 
 
-def _activity() -> list[Column]:
+def _activity(events: DataFrame) -> list[Column]:
     return [
-        F.count_if(_is("pv")).alias("views"),
-        F.count_if(_is("buy")).alias("purchases"),
+        _count(events, "pv").alias("views"),
+        _count(events, "buy").alias("purchases"),
         F.count_distinct("user_id").alias("users"),
     ]
 
 
 def activity_per_user(events: DataFrame) -> DataFrame:
     """One row: views, purchases, active users, and views and purchases per user to four places."""
-    return events.agg(*_activity()).select(
+    return events.agg(*_activity(events)).select(
         "views", "purchases", "users",
         round_half_even(safe_ratio(F.col("views"), F.col("users")), 4).alias("views_per_user"),
         round_half_even(safe_ratio(F.col("purchases"), F.col("users")), 4).alias("purchases_per_user"),
@@ -379,7 +389,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
     """Per date with both views and purchases: counts, active users and per-user ratios."""
     return (
         events.groupBy("date")
-        .agg(*_activity())
+        .agg(*_activity(events))
         .where((F.col("views") > 0) & (F.col("purchases") > 0))
         .select(
             "date", "views", "purchases", "users",
@@ -645,7 +655,8 @@ def run_ingest_shop_events(spark: SparkSession, root: str) -> DataFrame:
 def shopper_profile(ev: DataFrame) -> DataFrame:
     """The first shopper analysis in one job: profile, interaction statistics, category
     breadth over all events and purchases, top items and categories per behaviour, and
-    the behaviour matrix, as ``(section, record)`` rows."""
+    the behaviour matrix, as ``(section, record)`` rows. The event log is read once."""
+    ev = tally(ev, "user_id", "item_id", "category_id", "behavior", "date")
     return report_sections({
         "dataset_profile": dataset_profile(ev),
         "interaction_stats": interaction_stats(ev),
@@ -660,7 +671,9 @@ def shopper_profile(ev: DataFrame) -> DataFrame:
 def shopper_rfm_funnel(ev: DataFrame) -> DataFrame:
     """The second shopper analysis in one job: conversion rates, behaviour totals, funnel,
     repurchase, purchase frequency, recency/frequency segments and activity per user.
-    The segments are computed once and feed both their own section and the shares."""
+    The event log is read once. The segments are computed once and feed both their own
+    section and the shares."""
+    ev = tally(ev, "user_id", "behavior", "date")
     segments = rf_segments(ev)
     return report_sections({
         "user_conversion": user_conversion(behavior_matrix(ev)),
