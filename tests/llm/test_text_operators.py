@@ -139,6 +139,17 @@ def test_main_text():
     assert main_text.extract_main_text("plain &lt;text&gt;") == "plain <text>"
 
 
+def test_main_text_where_end_tags_are_left_out():
+    for start in ("<html><head><title>t</title><body><p>", "<title>t</title><p>", "<head><meta charset=utf-8><title>t</title><p>",
+                  "<head><style>p {}</style>\n"):
+        assert main_text.extract_main_text(start + "The river was high.") == "The river was high."
+    for part in ("<select><option>A<option>B</select>", "<select><optgroup label=x><option>A<optgroup label=y><option>B</select>",
+                 "<datalist><option>A<option>B</datalist>", "<p class=share>Share", "<ul><li class=share>Share<li>", "<dl><dt class=share>Share<dd>",
+                 "<table><tr><td class=share>Share<td>", "<table><tr class=share><td>Share<tr><td>", "<table><thead class=menu><tr><td>A<tbody><tr><td>"):
+        page = f"<article><p>The river was high.{part}<p>The boats stayed at the quay.</article>"
+        assert main_text.extract_main_text(page) == "The river was high.\nThe boats stayed at the quay.", part
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose text never belongs to the article.
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "figcaption"}
+FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "option", "figcaption"}
 # Elements whose content is not text of the page at all.
-UNSEEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "svg", "iframe", "object", "option"}
+UNSEEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "svg", "iframe", "object"}
+# What a head can hold; anything else ends one whose end tag is left out.
+HEAD_CONTENT = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "script", "style", "noscript", "template"}
 # Words in a class, id or role that name page furniture.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|"
@@ -35,6 +37,19 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that hold lines of their own kind; the others' lines count for what they stand in.
 HOLDERS = {"body", "main", "article", "section", "div", "td", "blockquote", "center", "header"}
+# Start tags that end open elements whose end tag may be left out: these elements, and where the search for them stops.
+_BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
+           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li",
+           "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul"}
+_CELLS = {"table", "td", "th", "caption", "button"}
+_ROWS = {"caption", "colgroup", "tr"}
+_ROW_GROUPS = {"thead", "tbody", "tfoot"}
+ENDED_BY = {tag: ({"p"}, (_BLOCKS | _CELLS) - {"p"}) for tag in _BLOCKS} | {
+    "li": ({"li"}, {"ul", "ol", "menu"} | _CELLS),
+    "dt": ({"dt", "dd"}, {"dl"} | _CELLS), "dd": ({"dt", "dd"}, {"dl"} | _CELLS),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": (_ROWS, {"table"}),
+    "option": ({"option"}, {"optgroup", "select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+} | {tag: (_ROWS | _ROW_GROUPS, {"table"}) for tag in _ROW_GROUPS}
 SMOOTHING = 1.0  # standard deviation, in lines
 
 
@@ -63,12 +78,16 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if self.unseen == ["head"] and tag not in HEAD_CONTENT:
+            self.unseen.clear()
         if tag in UNSEEN:
             self.unseen.append(tag)
             return
         if tag in INLINE:
             return
         self.fresh = True
+        if tag in ENDED_BY and not self.unseen:
+            self._end_before(tag)
         if tag in VOID:
             return
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
@@ -91,15 +110,33 @@ class _Lines(HTMLParser):
         if tag in INLINE:
             return
         self.fresh = True
-        if any(name == tag for name, _ in self.open):
-            while True:  # whatever was left open inside ends with it
-                name, _ = self.open.pop()
-                if name in HOLDERS:
-                    self.holders.pop()
-                if name == tag:
-                    break
+        for place in range(len(self.open) - 1, -1, -1):
+            if self.open[place][0] == tag:
+                self._end_from(place)  # whatever was left open inside ends with it
+                break
+
+    def _end_before(self, tag: str) -> None:
+        """End the open elements that cannot go on when ``tag`` starts."""
+        ended, scope = ENDED_BY[tag]
+        outermost = None
+        for place in range(len(self.open) - 1, -1, -1):
+            name = self.open[place][0]
+            if name in scope:
+                break
+            if name in ended:
+                outermost = place
+        if outermost is not None:
+            self._end_from(outermost)
+
+    def _end_from(self, place: int) -> None:
+        for name, _ in self.open[place:]:
+            if name in HOLDERS:
+                self.holders.pop()
+        del self.open[place:]
 
     def handle_data(self, data: str) -> None:
+        if self.unseen == ["head"] and data.strip():
+            self.unseen.clear()
         if self.unseen:
             return
         if self.fresh:
