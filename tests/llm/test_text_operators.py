@@ -150,6 +150,16 @@ def test_main_text_where_end_tags_are_left_out():
         assert main_text.extract_main_text(page) == "The river was high.\nThe boats stayed at the quay.", part
 
 
+def test_main_text_without_an_article_element_keeps_short_sections():
+    long, short = ENGLISH * 6, "So."
+    menu = "<div><a href=/>Home</a> | <a href=/new>New</a></div>"
+    for texts in ([long, short, long, short], [long, long, long, short, short, short, "The end."], [short, long * 9, short, ENGLISH]):
+        for tag in ("div", "section", "blockquote"):
+            parts = "".join(f"<{tag}><p>{text}</p></{tag}>" for text in texts)
+            for page in (f"<body>{menu}<div>{parts}</div>{menu}", f"<body>{menu}{parts}<div class=footer>us</div>"):
+                assert main_text.extract_main_text(page) == "\n".join(text.strip() for text in texts)
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)

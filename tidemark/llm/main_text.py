@@ -3,8 +3,11 @@
 The page is read as a stream of parser events and cut into lines at block elements. A line's
 ratio is its characters of text per tag. The ratios are smoothed with a Gaussian, and lines above
 a threshold, set between the page's two clusters of ratios, mark where the content lies. The
-content region is then whole: every line of the elements that hold marked lines belongs to it, so a
-one-word paragraph stays, while menus, adverts and other page furniture never do.
+content region is then whole: an article that holds marked lines keeps every line, so a one-word
+paragraph stays, while menus, adverts and other page furniture never do. On a page without an
+article element, the region is the lowest element with most of the marked text. A short section
+beside it may belong to the article as well, so before and after it only menus are left out:
+elements that hold several links and no other text.
 """
 
 from __future__ import annotations
@@ -60,6 +63,8 @@ class Line:
     furniture: bool
     tags: int
     parts: list[str] = field(default_factory=list)
+    links: int = 0
+    plain: bool = False  # has text outside links
 
 
 class _Lines(HTMLParser):
@@ -75,6 +80,7 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         self.tags = 0
         self.fresh = True
+        self.link = 0  # 0 outside links, 1 at the start of one, 2 behind its first text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -84,6 +90,8 @@ class _Lines(HTMLParser):
             self.unseen.append(tag)
             return
         if tag in INLINE:
+            if tag == "a":
+                self.link = int(any(name == "href" for name, _ in attrs))
             return
         self.fresh = True
         if tag in ENDED_BY and not self.unseen:
@@ -108,6 +116,8 @@ class _Lines(HTMLParser):
                 del self.unseen[self.unseen.index(tag):]
             return
         if tag in INLINE:
+            if tag == "a":
+                self.link = 0
             return
         self.fresh = True
         for place in range(len(self.open) - 1, -1, -1):
@@ -144,7 +154,13 @@ class _Lines(HTMLParser):
                 return
             self.lines.append(Line(self.holders[-1], tuple(self.holders), bool(self.open and self.open[-1][1]), self.tags))
             self.tags, self.fresh = 0, False
-        self.lines[-1].parts.append(data)
+        line = self.lines[-1]
+        line.parts.append(data)
+        if self.link:
+            line.links += self.link == 1
+            self.link = 2
+        elif not line.plain:
+            line.plain = any(map(str.isalnum, data))  # signs between links are no text
 
 
 def _marked(ratios: np.ndarray) -> np.ndarray:
@@ -179,17 +195,37 @@ def extract_main_text(html: str | None) -> str:
     if not any(texts):
         return ""
     marked = _marked(np.array([len(text) / (1 + line.tags) for text, line in zip(texts, lines)]))
-    # The region is the outermost article around marked lines, or else the element with most of their text.
+    # The outermost articles around marked lines, if there are any.
+    articles = {next((holder for holder in line.inside if holder in parser.articles), None)
+                for line, is_marked in zip(lines, marked) if is_marked} - {None}
+    if articles:
+        kept = [bool(articles.intersection(line.inside)) for line in lines]
+    else:
+        menus = _menus(lines)
+        region = _region(lines, texts, marked)
+        if all(region in line.inside for line in lines):
+            region = None  # it is the whole page, menus included
+        ends = [place for place, line in enumerate(lines) if marked[place] and line.plain] or [0]
+        kept = [line.holder not in menus or region in line.inside or ends[0] < place < ends[-1]
+                for place, line in enumerate(lines)]
+    return "\n".join(text for text, is_kept in zip(texts, kept) if text and is_kept)
+
+
+def _menus(lines: list[Line]) -> set[int]:
+    """The elements that hold several links and no other text."""
+    links: Counter[int] = Counter()
+    for line in lines:
+        links[line.holder] += line.links
+    return {holder for holder, count in links.items() if count > 1} - {line.holder for line in lines if line.plain}
+
+
+def _region(lines: list[Line], texts: list[str], marked: np.ndarray) -> int:
+    """The lowest element that holds at least half of the marked text."""
     weight: Counter[int] = Counter()
     for line, text, is_marked in zip(lines, texts, marked):
         if is_marked:
-            article = next((holder for holder in line.inside if holder in parser.articles), line.holder)
-            weight[article] += len(text)
-    most = max(weight.values())
-    regions = {holder for holder, size in weight.items() if holder in parser.articles or 4 * size >= most}
-    if regions & parser.articles:
-        regions &= parser.articles
-    return "\n".join(text for line, text in zip(lines, texts) if text and regions.intersection(line.inside))
+            weight.update(dict.fromkeys(line.inside, len(text)))
+    return max(holder for holder, size in weight.items() if 2 * size >= weight[0])  # numbers grow inwards
 
 
 def add_main_text(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:
