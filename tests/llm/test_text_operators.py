@@ -160,6 +160,13 @@ def test_main_text_without_an_article_element_keeps_short_sections():
                 assert main_text.extract_main_text(page) == "\n".join(text.strip() for text in texts)
 
 
+def test_main_text_keeps_headings_by_any_id_and_captions():
+    page = """<article><h2 id="related-work">Related work</h2><p id="search">The river was high.</p>
+      <figure><img src=a><figcaption>Boats at the quay</figcaption></figure><p class="share">Share this</p>
+      <div id="related-posts"><h2>More</h2></div></article>"""
+    assert main_text.extract_main_text(page) == "Related work\nThe river was high.\nBoats at the quay"
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)

@@ -24,16 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose text never belongs to the article.
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "option", "figcaption"}
+FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "option"}
 # Elements whose content is not text of the page at all.
 UNSEEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "svg", "iframe", "object"}
 # What a head can hold; anything else ends one whose end tag is left out.
 HEAD_CONTENT = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "script", "style", "noscript", "template"}
-# Words in a class, id or role that name page furniture.
+# Words in a class, id or role that name page furniture; see also ``TEXT_ELEMENTS``.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
+# Elements of text, not containers: their ids are often made from the text itself and say nothing about its use.
+TEXT_ELEMENTS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "dt", "figcaption", "caption"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
@@ -98,7 +100,8 @@ class _Lines(HTMLParser):
             self._end_before(tag)
         if tag in VOID:
             return
-        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        naming = ("class", "role") if tag in TEXT_ELEMENTS else ("class", "id", "role")
+        names = " ".join(value for name, value in attrs if name in naming and value)
         in_article = any(name in ("article", "main") for name, _ in self.open)
         furniture = (tag in FURNITURE or (tag == "header" and not in_article)
                      or (tag not in ("body", "html", "main", "article") and bool(FURNITURE_NAMES.search(names))))
