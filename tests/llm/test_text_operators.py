@@ -167,6 +167,17 @@ def test_main_text_keeps_headings_by_any_id_and_captions():
     assert main_text.extract_main_text(page) == "Related work\nThe river was high.\nBoats at the quay"
 
 
+def test_leaks_are_found_in_any_case(spark):
+    item = ("On Monday the baker Arden sold 12 loaves to his neighbour Burley and then 9 to the teacher Corwin who "
+            "gave half of them to Dorset before the long walk home to the river")
+    texts = [item, item.lower(), item.upper(), item.title(), item.replace("Arden", "Egbert"), ENGLISH]
+    for form in (item, item.lower(), item.upper()):
+        benchmark = spark.createDataFrame([(1, form)], "item_id long, text string")
+        found = {r["doc_id"]: r["covered"] for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+        assert [found.get(i) for i in range(4)] == [1.0] * 4 and 5 not in found
+        assert form != item or found[4] == 1.0
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)

@@ -4,6 +4,9 @@ Both sides are rewritten to templates: numbers, names and units become typed pla
 five template words are hashed and joined. Matches on one diagonal (position in the document minus
 position in the item) must fill the item's slots consistently: where the item repeats a value, the
 document repeats one too. What the consistent diagonals cover decides whether the item leaked.
+
+A name is known by its capital, which a copy in other case lacks. So windows with names are also
+written with these kept as lower-cased words, on both sides.
 """
 
 from __future__ import annotations
@@ -67,8 +70,24 @@ class _Words:
                 bool(_SENTENCE_END.search(word)))
 
 
+def _hashes(value: np.ndarray, kind: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``places`` where a window with enough plain words starts, and the hashes of these windows."""
+    template = np.where(kind == WORD, value, PLACEHOLDERS[kind])
+    hashes = np.zeros(len(places), np.uint64)
+    n_plain = np.zeros(len(places), np.int64)
+    for i in range(WINDOW):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + template[places + i]
+        hashes ^= hashes >> np.uint64(29)
+        n_plain += kind[places + i] == WORD
+    enough = n_plain >= LEAST_WORDS
+    return places[enough], hashes[enough].view(np.int64)
+
+
 def _windows(texts: list[str | None], words: _Words) -> tuple[np.ndarray, ...]:
-    """All template windows: text number, position, hash, and the words and slots of the windows."""
+    """All template windows: text number, position, hash, where their words start, and whether names are words in them.
+
+    Then the value and kind of every word, and the number of words of every text.
+    """
     parts = [(text or "").split() for text in texts]
     owner = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
     facts = words([word for part in parts for word in part])
@@ -82,17 +101,15 @@ def _windows(texts: list[str | None], words: _Words) -> tuple[np.ndarray, ...]:
     plain = value > 0  # lone signs are not words
     owner, value, kind = owner[plain], value[plain], kind[plain]
     first = np.searchsorted(owner, np.arange(len(parts)))
-    template = np.where(kind == WORD, value, PLACEHOLDERS[kind])
     n = max(len(owner) - WINDOW + 1, 0)
-    hashes = np.zeros(n, np.uint64)
-    n_plain = np.zeros(n, np.int64)
-    for i in range(WINDOW):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + template[i:i + n]
-        hashes ^= hashes >> np.uint64(29)
-        n_plain += kind[i:i + n] == WORD
-    whole = np.flatnonzero((owner[:n] == owner[WINDOW - 1:]) & (n_plain >= LEAST_WORDS)) if n else np.zeros(0, np.int64)
+    whole = np.flatnonzero(owner[:n] == owner[len(owner) - n:])
+    named = np.convolve(kind == NAME, np.ones(WINDOW, np.int64), "valid")[whole] > 0 if n else np.zeros(0, bool)
+    place, window = _hashes(value, kind, whole)
+    worded_place, worded_window = _hashes(value, np.where(kind == NAME, WORD, kind), whole[named])
+    worded = np.repeat([False, True], [len(place), len(worded_place)])
+    place, window = np.concatenate([place, worded_place]), np.concatenate([window, worded_window])
     lengths = np.bincount(owner, minlength=len(parts))
-    return owner[whole], whole - first[owner[whole]], hashes[whole].view(np.int64), whole, value.view(np.int64), kind, lengths
+    return owner[place], place - first[owner[place]], window, place, worded, value.view(np.int64), kind, lengths
 
 
 def _window_rows(bits: np.ndarray | None):
@@ -102,14 +119,15 @@ def _window_rows(bits: np.ndarray | None):
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):  # long texts make many words
                 part = batch.slice(begin, 1000)
-                owner, at, window, place, value, kind, lengths = _windows(part.column("text").to_pylist(), words)
+                owner, at, window, place, worded, value, kind, lengths = _windows(part.column("text").to_pylist(), words)
                 if bits is not None:
                     spot = window & ((1 << FILTER_BITS) - 1)
                     kept = (bits[spot >> 3] >> (spot & 7) & 1).astype(bool)
-                    owner, at, window, place = owner[kept], at[kept], window[kept], place[kept]
+                    owner, at, window, place, worded = owner[kept], at[kept], window[kept], place[kept], worded[kept]
                 if not len(owner):
                     continue
-                slots = [[int(value[i]) for i in range(p, p + WINDOW) if kind[i] != WORD] for p in place.tolist()]
+                slots = [[int(value[i]) for i in range(p, p + WINDOW) if kind[i] != WORD and not (as_words and kind[i] == NAME)]
+                         for p, as_words in zip(place.tolist(), worded.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").take(pa.array(owner)), pa.array(at), pa.array(window),
                      pa.array(slots, pa.list_(pa.int64())), pa.array(lengths[owner])],
