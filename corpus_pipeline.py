@@ -3,8 +3,8 @@
 ``run`` applies the stages of ``STAGES`` in order. Each takes (spark, docs, tables_dir) and works on
 all documents that the stage before it kept; its result is written as Parquet in the shared folder
 and read again, so a lost executor costs one stage's work at most. Every stage but the last
-returns the columns of ``documents``. Rows with a null doc_id are judged by their text alone and,
-as they cannot be told apart by key, are never removed as duplicates or leaks.
+returns the columns of ``documents``. Every row is judged by its own text: a doc_id may be null or
+stand in several rows.
 """
 
 from __future__ import annotations
@@ -36,20 +36,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return rule_ledger(judged).where(passes("v1")).select("_document.*")
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+def number_documents(docs: DataFrame) -> DataFrame:
+    """Add a unique number, ``_row``, to every row; it is stored, so all readers see the same one."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline-rows")
+
 
-    Where rows with different texts share a doc_id, they go only if all of them are copies, so no text is lost.
-    """
-    groups = simhash_groups(docs, shingle_words=3, max_distance=2)
-    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates: that with the smallest doc_id, null ones last."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    numbered = number_documents(docs)
+    # A group is named by its smallest key.
+    groups = simhash_groups(numbered.withColumn("_key", order), key="_key", shingle_words=3, max_distance=2)
+    copies = groups.where(F.col("_key._row") != F.col("component_id._row")).select("_key._row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    numbered = number_documents(docs)
+    leaks = find_leaks(numbered, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), key="_row")
+    return numbered.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,14 +13,24 @@ def sentence_text(seed, words):
     return " ".join(random.Random(seed).choices(words, k=80))
 
 
-def test_a_shared_doc_id_loses_no_text(spark):
-    a, b, c = (sentence_text(seed, [f"w{seed}x{i}" for i in range(60)]) for seed in range(3))
-    rows = [(3, b), (5, a), (5, b), (7, b), (8, c), (9, c), (None, c), (None, None)]
+def test_one_document_of_each_group_stays_whatever_its_doc_id(spark):
+    a, b, c, d = (sentence_text(seed, [f"w{seed}x{i}" for i in range(60)]) for seed in range(4))
+    rows = [(3, b), (5, a), (5, b), (7, b), (8, c), (9, c), (None, c), (None, None), (3, b), (None, d), (None, d)]
     docs = spark.createDataFrame([(key, text, "en", "made") for key, text in rows], SCHEMA)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     got = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())
-    assert got == sorted([(3, b), (5, a), (5, b), (8, c), (0, c), (0, "")])
+    assert got == sorted([(3, b), (5, a), (8, c), (0, ""), (0, d)])
+
+
+def test_leaks_go_and_clean_texts_stay_whatever_their_doc_id(spark, tmp_path):
+    clean, item = (sentence_text(seed, [f"w{seed}x{i}" for i in range(60)]) for seed in range(2))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, clean), (1, item), (None, item), (None, clean), (2, item)]
+    docs = spark.createDataFrame([(key, text, "en", "made") for key, text in rows], SCHEMA)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, clean), (1, clean)]
 
 
 def test_all_stages_on_odd_and_on_no_rows(spark, tmp_path):
