@@ -178,6 +178,16 @@ def test_leaks_are_found_in_any_case(spark):
         assert form != item or found[4] == 1.0
 
 
+def test_language_of_very_long_texts_with_many_characters():
+    weights = [1 / (i + 20) for i in range(6000)]
+    scripts = {name: random.Random(name).sample([chr(0x4E00 + i) for i in range(6000)], 6000) for name in ("one", "two")}
+    write = lambda name, seed, length: "".join(random.Random(seed).choices(scripts[name], weights, k=length))
+    examples = [(write(name, f"{name}{i}", 600), name) for i in range(40) for name in scripts]
+    model = language.fit_language(pd.DataFrame(examples, columns=["text", "label"]))
+    found = model.predict([write(name, 7, 500_000) for name in scripts])
+    assert list(found["language"]) == list(scripts) and found["score"].min() > 0.8
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)

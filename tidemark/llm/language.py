@@ -5,7 +5,7 @@ contain (the blended-spectrum kernel on presence, scaled to 1 for equal texts).
 texts per language are landmarks. Kernel ridge regression in the Nyström space of the landmarks
 is fitted once per language against the rest. As the kernel is a scaled sum over n-grams, the
 fitted landmarks fold into one matrix of n-grams by languages, and a batch of texts is scored
-by one sparse product with it.
+by one sparse product with it. A long text is scored in pieces, as its n-grams would fill all slots.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tidemark.llm.sampling import held_out, sample_texts
 LONGEST_GRAM = 4
 SLOT_BITS = 18  # n-grams are hashed to 2 ** 18 slots
 GRAM_SLOTS = 1 << SLOT_BITS
+PIECE_LETTERS = 10_000  # the n-grams of a piece take at most a sixth of the slots
 UNDETERMINED = "und"
 SHARPNESS = 6.0  # of the scale that turns regression outputs into scores from 0 to 1
 
@@ -35,12 +36,17 @@ def _letters() -> np.ndarray:
     return np.array([ord(c) for c in lower], np.uint64)
 
 
-def gram_slots(text: str | None) -> np.ndarray:
-    """The slots of all n-grams of a text's letters, each once; none for a text without letters."""
+def _letter_codes(text: str | None) -> np.ndarray:
+    """A text's letters with one space between words and at the ends; empty for a text without letters."""
     code = _letters()[np.minimum(np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4"), 0xFFFF)]
     code = np.concatenate([[np.uint64(32)], code, [np.uint64(32)]])
     code = code[np.concatenate([[True], (code[1:] != 32) | (code[:-1] != 32)])]  # runs of spaces become one
-    if len(code) < 3:
+    return code if len(code) > 2 else code[:0]
+
+
+def _gram_slots(code: np.ndarray) -> np.ndarray:
+    """The slots of all n-grams, each once."""
+    if not len(code):
         return np.empty(0, np.int64)
     grams, gram = [], np.zeros_like(code)
     for n in range(1, min(LONGEST_GRAM, len(code)) + 1):
@@ -50,6 +56,17 @@ def gram_slots(text: str | None) -> np.ndarray:
     return slots[np.concatenate([[True], slots[1:] != slots[:-1]])]
 
 
+def gram_slots(text: str | None) -> np.ndarray:
+    """The slots of all n-grams of a text's letters, each once; none for a text without letters."""
+    return _gram_slots(_letter_codes(text))
+
+
+def piece_slots(text: str | None) -> list[np.ndarray]:
+    """The slots of each of the equal pieces, of at most ``PIECE_LETTERS`` letters, that a text is cut into."""
+    code = _letter_codes(text)
+    return [_gram_slots(piece) for piece in np.array_split(code, -(-len(code) // PIECE_LETTERS))] if len(code) else []
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Learned languages and the matrix of n-gram slots by languages."""
@@ -64,10 +81,10 @@ class LanguageModel:
         outputs = np.zeros((len(texts), len(self.languages)))
         sizes = np.zeros(len(texts))
         for row, text in enumerate(texts):
-            slots = gram_slots(text)
-            sizes[row] = len(slots)
-            if len(slots):
-                outputs[row] = self.gram_weights[slots].sum(0, dtype=np.float64) / np.sqrt(len(slots))
+            pieces = piece_slots(text)
+            sizes[row] = len(pieces)
+            for slots in pieces:
+                outputs[row] += self.gram_weights[slots].sum(0, dtype=np.float64) / np.sqrt(len(slots)) / len(pieces)
         best = outputs.argmax(1)
         scale = np.exp(SHARPNESS * (outputs - outputs.max(1, keepdims=True)))
         score = np.where(sizes > 0, 1 / scale.sum(1), 0.0)
