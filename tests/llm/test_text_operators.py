@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidemark.llm import (
-    decontaminate, language, licences, main_text, pieces, quality, rules, simhash, token_files, web_archive)
+    decontaminate, language, licences, main_text, pieces, quality, rules, sampling, simhash, token_files, web_archive)
 
 # All texts here are made up for the tests.
 ENGLISH = "the river was high and the boats stayed at the quay until the rain had stopped in the evening "
@@ -188,6 +188,21 @@ def test_language_of_very_long_texts_with_many_characters():
     assert list(found["language"]) == list(scripts) and found["score"].min() > 0.8
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = {f"l{i}": ["".join(random.Random(f"{i} {j}").choices(random.Random(i).sample(letters, 9), k=5)) for j in range(99)]
+             for i in range(70)}
+    rows = [(f"{name} {i}", " ".join(random.Random(f"{name} {i}").choices(part, k=60)), name)
+            for name, part in words.items() for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    model = language.train_language(docs.where("doc_id not like '% 5'"))
+    assert set(model.languages) == set(words)
+    found = language.identify_language(docs.where("doc_id like '% 5'"), model).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.3 for r in found) and len(found) == 70
+    few = sampling.sample_texts(docs, docs, "doc_id", "lang", "text", per_label=5, max_examples=150)
+    assert few.groupby("label").size().to_dict() == dict.fromkeys(words, 2)
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)

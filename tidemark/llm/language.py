@@ -92,13 +92,18 @@ class LanguageModel:
         return pd.DataFrame({"language": np.where(sizes > 0, names, UNDETERMINED), "score": score})
 
 
-def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge: float = 1e-3) -> LanguageModel:
-    """Fit on (label, text); without an example every text is undetermined."""
+def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge: float = 1e-3,
+                 max_landmarks: int = 2_560) -> LanguageModel:
+    """Fit on (label, text); without an example every text is undetermined.
+
+    Where languages are many, ``max_landmarks`` are shared out between them, with at least one for each.
+    """
     grams = [gram_slots(text) for text in examples["text"]]
     examples = examples.assign(grams=grams)[np.array([len(g) > 0 for g in grams], bool)]
     languages = tuple(sorted(examples["label"].unique()))
     if not languages:
         return LanguageModel((), np.zeros((GRAM_SLOTS, 0), np.float32))
+    landmarks_per_language = max(1, min(landmarks_per_language, max_landmarks // len(languages)))
     landmarks = examples[examples.groupby("label").cumcount() < landmarks_per_language]["grams"]
     presence = np.zeros((GRAM_SLOTS, len(landmarks)), np.uint8)
     for column, slots in enumerate(landmarks):
@@ -121,7 +126,7 @@ def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge
 
 def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
                    per_language: int = 300) -> LanguageModel:
-    """Fit on a sample of at most ``per_language`` documents of each language (see ``sample_texts``)."""
+    """Fit on a sample of at most ``per_language`` documents of every language (see ``sample_texts``)."""
     return fit_language(sample_texts(docs, docs, key, language, text, per_language))
 
 
