@@ -55,3 +55,16 @@ def test_event_stream_starts_on_an_empty_folder(spark, tmp_path):
     stream = incremental.read_stream(spark, str(tmp_path / "landing"), schema=schema)
     table = incremental.ingest_event_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert table.columns == behavior.EVENT_COLUMNS and table.count() == 0
+
+
+def test_one_csv_file_without_line_breaks_in_fields_is_split_over_tasks(spark, tmp_path):
+    lines = [f"{i},{i},7,buy,2017-11-25" for i in range(20_000)]
+    (tmp_path / "events.csv").write_text("\n".join(["userID,itemID,category,behavior,date", *lines]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        got = behavior.import_event_csv(spark, str(tmp_path / "events.csv"), str(tmp_path / "table"), line_breaks_in_fields=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r["user_id"] for r in got.collect()) == list(range(20_000))
+    assert len(list((tmp_path / "table" / "status=accepted").glob("*.parquet"))) > 1

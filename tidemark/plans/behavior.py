@@ -439,14 +439,17 @@ def ingest_events(raw: DataFrame, out_path: str) -> DataFrame:
 EVENT_CSV_HEADERS = {"userID": "user_id", "itemID": "item_id", "category": "category_id", "behavior": "behavior", "date": "date"}
 
 
-def import_event_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+def import_event_csv(spark: SparkSession, csv_path: str, out_path: str, line_breaks_in_fields: bool = True) -> DataFrame:
     """Write the published CSV form of the event log as a typed table; return its readable records.
 
     Columns are found by their headers. A record is readable if its ids are 64-bit integers and
     its date is a calendar date (``yyyy-MM-dd``); it goes under ``status=accepted``. The others go
     under ``status=quarantine`` with their fields as they were, in ``raw``.
+
+    Quoted fields may span lines, so each file is read by one task. Where no field does, turn
+    ``line_breaks_in_fields`` off: a large file is then split over many tasks.
     """
-    raw = read_csv_table(spark, csv_path, rename=EVENT_CSV_HEADERS, line_breaks_in_fields=True)
+    raw = read_csv_table(spark, csv_path, rename=EVENT_CSV_HEADERS, line_breaks_in_fields=line_breaks_in_fields)
     typed = {name: F.when(F.col(name).rlike("^[+-]?[0-9]+$"), F.col(name).try_cast("long"))
              for name in ("user_id", "item_id", "category_id")}
     typed |= {"behavior": F.col("behavior"),
