@@ -32,6 +32,7 @@ def test_rounding_is_half_even_on_the_scaled_double(spark):
 def test_decimal_text_never_uses_an_exponent(spark):
     got = _one(spark, decimal_text(F.col("x"), 6), [(0.5,), (1.0,), (0.0005,), (0.954243,), (12.0,)], "x double")
     assert got == ["0.5", "1.0", "0.0005", "0.954243", "12.0"]
+    assert _one(spark, decimal_text(F.col("x"), 0), [(100.0,), (0.4,), (9.6,)], "x double") == ["100", "0", "10"]
 
 
 def test_percent_text(spark):

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from tidemark.plans import behavior, checkins, similarity, terms, traffic
+from tidemark.plans import behavior, checkins, journeys, similarity, terms, traffic
 from tidemark.streaming import incremental
 
 from conftest import assert_same_rows
 
-BATCH_MODULES = [behavior, checkins, similarity, terms, traffic]
+BATCH_MODULES = [behavior, checkins, journeys, similarity, terms, traffic]
 
 
 def _cases():
@@ -36,6 +36,7 @@ STREAM_CASES = [
     ("daily_activity_stream", behavior.DAILY_ACTIVITY_SQL),
     ("checkin_probability_stream", checkins.CHECKIN_PROBABILITY_SQL),
     ("term_frequency_stream", terms.TERM_FREQUENCY_SQL),
+    ("viewed_then_bought_stream", behavior.VIEWED_THEN_BOUGHT_SQL),
 ]
 
 

@@ -49,6 +49,20 @@ def test_csv_import_keeps_unreadable_records(spark, tmp_path):
         ("5", "unknown", "500"), ("6", "2017-02-30", "99999999999999999999"), ("x4", "2017-12-02", "400")]
 
 
+def test_monthly_csv_imports_keep_unreadable_numbers(spark, tmp_path):
+    # Rows made up for the test.
+    (tmp_path / "traffic.csv").write_text(
+        "Month,AustralianPort,ForeignPort,Country,Passengers_In,Freight_In_(tonnes),Passengers_Out\n"
+        "Jan-20,A,B,C,10,,7\nFeb-20,A,B,C,n/a,1.5,7\nSmarch-20,A,B,C,1,1,1\n")
+    got = traffic.import_traffic_csv(spark, str(tmp_path / "traffic.csv"), str(tmp_path / "traffic"))
+    assert [(r["month_label"], r["passengers_in"], r["freight_in"], r["year"]) for r in got.collect()] == [("Jan-20", 10, None, 2020)]
+    bad = spark.read.parquet(str(tmp_path / "traffic")).where("status = 'quarantine'").select("raw.*")
+    assert sorted((r["month_label"], r["passengers_in"]) for r in bad.collect()) == [("Feb-20", "n/a"), ("Smarch-20", "1")]
+    (tmp_path / "seats.csv").write_text("Month,In_Out,Route,Stops,Max_Seats\nJan-20,I,AAA-BBB,0,100\nJan-20,O,BBB-AAA,0,1O0\n")
+    seats = traffic.import_seats_csv(spark, str(tmp_path / "seats.csv"), str(tmp_path / "seats"))
+    assert [(r["route"], r["max_seats"]) for r in seats.collect()] == [("AAA-BBB", 100)]
+
+
 def test_event_stream_starts_on_an_empty_folder(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     schema = "user_id long, item_id long, category_id long, behavior string, event_time timestamp_ntz"

@@ -33,9 +33,12 @@ def exact_fraction(value: float | str | Fraction) -> tuple[int, int]:
 def decimal_text(col: Column, digits: int) -> Column:
     """Print a number rounded to ``digits`` places without trailing zeros, keeping one decimal.
 
-    ``0.5`` prints as ``0.5``, ``1`` as ``1.0`` and ``0.0005`` as ``0.0005``; no exponent is used.
+    ``0.5`` prints as ``0.5``, ``1`` as ``1.0`` and ``0.0005`` as ``0.0005``; no exponent is used. With no
+    digits there is no decimal either: ``100`` prints as ``100``.
     """
     fixed = F.format_string(f"%.{digits}f", round_half_even(col, digits))
+    if digits == 0:
+        return fixed
     stripped = F.regexp_replace(fixed, "0+$", "")
     return F.regexp_replace(stripped, r"\.$", ".0")
 

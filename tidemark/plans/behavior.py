@@ -868,3 +868,9 @@ p AS (SELECT b.n, coalesce(bool_or(e.behavior = 'pv'), false) AS viewed, coalesc
       FROM b LEFT JOIN ev e ON e.user_id = b.user_id AND e.item_id = b.item_id AND e.event_time < b.event_time
                                AND e.behavior IN ('pv', 'cart', 'fav') GROUP BY b.n)
 SELECT viewed, carted, favourited, count(*)::BIGINT AS purchases, avg(hours) AS mean_hours FROM p GROUP BY ALL"""
+
+VIEWED_THEN_BOUGHT_SQL = _EVENTS_SQL + """
+SELECT b.user_id, b.item_id, b.event_time AS bought_at, max(v.event_time) AS viewed_at
+FROM ev b JOIN ev v ON v.user_id = b.user_id AND v.item_id = b.item_id AND v.event_time < b.event_time
+  AND v.event_time >= b.event_time - INTERVAL 24 HOUR
+WHERE b.behavior = 'buy' AND v.behavior = 'pv' GROUP BY ALL"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import decimal_text, round_half_even
 from tidemark.functions.sketches import approx_distinct
-from tidemark.functions.text import distinct_terms, words
+from tidemark.functions.text import distinct_terms, split_whitespace, words
 from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.setjoin import jaccard_pairs
@@ -27,6 +27,9 @@ from tidemark.sources.tables import read_lines, read_table
 # Sketch size (log2 of buckets) for the year-count estimate in the approximate variant.
 APPROX_YEARS_LG_K = 12
 
+# A log-likelihood ratio that chance exceeds once in a thousand times.
+PHRASE_SCORE = 10.83
+
 
 def document_terms(headlines: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """``(year, term)`` for every distinct non-stop-word term of every headline."""
@@ -115,6 +118,34 @@ def extract_words(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select(F.explode(words(F.col(line))).alias("word"))
 
 
+def headline_phrases(headlines: DataFrame, stop_terms: DataFrame, least_score: float = PHRASE_SCORE) -> DataFrame:
+    """``(first_word, second_word, occurrences, score)``: neighbouring words that occur together more often than
+    chance explains.
+
+    Every occurrence of a pair counts, except where one of the two is a stop word. ``score`` is
+    Dunning's log-likelihood ratio of the pair's counts against those expected if the two words were
+    independent. Words are counted from the pairs' counts, so only these are shuffled again.
+    """
+    pieces = headlines.select(split_whitespace(F.col("text")).alias("words"))
+    neighbours = F.arrays_zip(F.col("words").alias("first_word"), F.slice("words", 2, F.size("words")).alias("second_word"))
+    counted = (pieces.where(F.size("words") > 1).select(F.inline(neighbours)).where("second_word is not null")
+               .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("occurrences")))
+    for word in ("first_word", "second_word"):
+        counted = counted.join(stop_terms.select(F.col("term").alias(word)), word, "left_anti")
+    pairs = materialize(counted, "word-pairs")
+    rated = with_scalars(pairs, pairs.agg(F.sum("occurrences").cast("double").alias("n")))
+    for word in ("first_word", "second_word"):
+        rated = rated.join(pairs.groupBy(word).agg(F.sum("occurrences").cast("double").alias(f"n_{word}")), word)
+    n, both = F.col("n"), F.col("occurrences").cast("double")
+    first, second = F.col("n_first_word"), F.col("n_second_word")
+    cells = [(both, first * second), (first - both, first * (n - second)), (second - both, (n - first) * second),
+             (n - first - second + both, (n - first) * (n - second))]
+    terms = [F.when(observed > 0, observed * F.log(observed * n / expected)).otherwise(0.0) for observed, expected in cells]
+    return (rated.withColumn("score", 2 * (terms[0] + terms[1] + terms[2] + terms[3]))
+            .where((both * n > first * second) & (F.col("score") >= least_score))
+            .select("first_word", "second_word", "occurrences", "score"))
+
+
 def similar_headlines(headlines: DataFrame, stop_terms: DataFrame, tau: float = 0.8) -> DataFrame:
     """Pairs of different headline texts of the same year whose term sets have Jaccard
     similarity >= tau; ``text_a < text_b``, similarity rounded to six places."""
@@ -252,6 +283,11 @@ def run_similar_headlines(spark: SparkSession, root: str, tau: float = 0.8) -> D
     return similar_headlines(_headlines(spark, root), _stop_terms(spark, root), tau)
 
 
+def run_headline_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word phrases of the headlines, by log-likelihood. Reads its input from the tables in ``root``."""
+    return headline_phrases(_headlines(spark, root), _stop_terms(spark, root))
+
+
 def top_terms_per_year(spark: SparkSession, input_path: str, output_path: str, stopwords_path: str,
                        k: int = 3) -> DataFrame:
     """End-to-end job: headline text lines and stop-word lines in, one report line per year out.
@@ -346,3 +382,27 @@ SELECT sa.year, least(ta.text, tb.text) AS text_a, greatest(ta.text, tb.text) AS
 FROM shared JOIN sizes sa ON sa.hid = ha JOIN sizes sb ON sb.hid = hb
 JOIN texts ta ON ta.hid = ha JOIN texts tb ON tb.hid = hb
 WHERE i * 5 >= (sa.n + sb.n - i) * 4"""
+
+HEADLINE_PHRASES_SQL = f"""
+WITH stop AS (
+  SELECT regexp_replace(word, '^{WHITESPACE_RE2}|{WHITESPACE_RE2}$', '', 'g') AS term FROM stop_words
+), h AS (
+  SELECT list_filter(regexp_split_to_array(substr(line, instr(line, ',') + 1), '{WHITESPACE_RE2}'), lambda x: x <> '') AS w
+  FROM headline_lines WHERE instr(line, ',') > 0
+), occurring AS (
+  SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM h WHERE len(w) > 1
+), pairs AS (
+  SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS a FROM occurring
+  WHERE p[1] NOT IN (SELECT term FROM stop) AND p[2] NOT IN (SELECT term FROM stop) GROUP BY ALL
+), counts AS (
+  SELECT *, sum(a) OVER (PARTITION BY first_word)::DOUBLE - a AS b, sum(a) OVER (PARTITION BY second_word)::DOUBLE - a AS c,
+         sum(a) OVER ()::DOUBLE AS n FROM pairs
+), cells AS (
+  SELECT *, n - a - b - c AS d FROM counts
+), scored AS (
+  SELECT *, (a + b) * (a + c) / n AS e, 2 * (a * ln(a * n / ((a + b) * (a + c)))
+    + CASE WHEN b > 0 THEN b * ln(b * n / ((a + b) * (b + d))) ELSE 0 END
+    + CASE WHEN c > 0 THEN c * ln(c * n / ((c + d) * (a + c))) ELSE 0 END
+    + CASE WHEN d > 0 THEN d * ln(d * n / ((c + d) * (b + d))) ELSE 0 END) AS score FROM cells
+)
+SELECT first_word, second_word, a AS occurrences, score FROM scored WHERE a > e AND score >= 10.83"""

@@ -60,22 +60,42 @@ TRAFFIC_KEY = ["month_label", "home_port", "foreign_port"]
 SEAT_KEY = ["month_label", "airline", "home_city", "foreign_city", "in_out", "route"]
 
 
-def _typed_csv(spark: SparkSession, path: str, headers: dict[str, str], types: dict[str, str]) -> DataFrame:
-    raw = read_csv_table(spark, path, rename=headers)
+def _typed(raw: DataFrame, types: dict[str, str]) -> dict[str, Column]:
+    """The columns of ``types`` from columns of text; year and month number come from the month label when absent."""
     month = month_from_label(F.col("month_label"))
     derived = {"year": F.year(month), "month_num": F.month(month)}
-    cols = []
+    cols = {}
     for name, kind in types.items():
         value = F.col(name) if name in raw.columns else derived.get(name, F.lit(None))
-        cols.append(value.cast(kind).alias(name) if kind == "string" else value.try_cast(kind).alias(name))
-    return raw.select(*cols)
+        cols[name] = value.cast(kind) if kind == "string" else value.try_cast(kind)
+    return cols
+
+
+def _typed_csv(spark: SparkSession, path: str, headers: dict[str, str], types: dict[str, str]) -> DataFrame:
+    raw = read_csv_table(spark, path, rename=headers)
+    return raw.select(*[value.alias(name) for name, value in _typed(raw, types).items()])
+
+
+def _import_csv(spark: SparkSession, csv_path: str, out_path: str, headers: dict[str, str], types: dict[str, str]) -> DataFrame:
+    raw = read_csv_table(spark, csv_path, rename=headers)
+    typed = _typed(raw, types)
+    readable = month_from_label(F.col("month_label")).isNotNull()
+    for name in set(types) & set(raw.columns):
+        empty = F.trim(F.coalesce(name, F.lit(""))) == ""
+        readable = readable & (empty | typed[name].isNotNull())
+    table = raw.select(
+        *[value.alias(name) for name, value in typed.items()],
+        F.when(~readable, F.struct(*[name for name in types if name in raw.columns])).alias("raw"),
+        F.when(readable, "accepted").otherwise("quarantine").alias("status"))
+    write_table(table, out_path, partition_by=["status"])
+    return spark.read.schema(table.schema).parquet(out_path).where("status = 'accepted'").select(*types)
 
 
 def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
     """Monthly city-pair traffic from the published CSV layout, in the table's names and types.
 
     Every field is read as text (no inference pass) and cast; a value that does not
-    parse becomes null. Year and month number come from the month label when absent.
+    parse becomes null, so use ``import_traffic_csv`` where it must be found again. Year and month number come from the month label when absent.
     """
     return _typed_csv(spark, path, TRAFFIC_CSV_HEADERS, TRAFFIC_TYPES)
 
@@ -85,6 +105,21 @@ def read_seats_csv(spark: SparkSession, path: str) -> DataFrame:
     return _typed_csv(spark, path, SEAT_CSV_HEADERS, SEAT_TYPES)
 
 
+def import_traffic_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Write the published CSV of city-pair traffic as a typed table; return its readable rows.
+
+    A row is readable if its month label is, and every number that it gives; a number may be left empty.
+    Readable rows go under ``status=accepted`` and the others under ``status=quarantine``, with their
+    fields as they were in ``raw``.
+    """
+    return _import_csv(spark, csv_path, out_path, TRAFFIC_CSV_HEADERS, TRAFFIC_TYPES)
+
+
+def import_seats_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """The same as ``import_traffic_csv`` for the published CSV of seat capacity."""
+    return _import_csv(spark, csv_path, out_path, SEAT_CSV_HEADERS, SEAT_TYPES)
+
+
 def _direction(inbound: Column, outbound: Column) -> Column:
     """``IN`` if inbound is larger, ``OUT`` if smaller, else ``SAME``; a missing side is ``SAME``."""
     missing = inbound.isNull() | outbound.isNull() | F.isnan(inbound) | F.isnan(outbound)

@@ -128,6 +128,31 @@ def daily_activity_stream(events: DataFrame, target: str, checkpoint: str) -> Da
     )
 
 
+def viewed_then_bought_stream(events: DataFrame, out_path: str, checkpoint: str, most_hours: int = 24,
+                              latest: str = "9 days") -> DataFrame:
+    """``(user_id, item_id, bought_at, viewed_at)``: purchases with the shopper's latest view of the item before them.
+
+    A view counts if it is earlier than the purchase by at most ``most_hours``. Rows may arrive in any
+    order, up to ``latest`` behind the newest one; then views and purchases that nothing can match
+    any more are forgotten. A match is written as soon as both rows are there, exactly once through
+    the file sink's commit log. A later view may still add a better match, so the latest one is chosen
+    when the table is read.
+    """
+    # Watermarks need instants; the stored local times are taken as such, without a time-zone shift.
+    instant = F.concat(F.col("event_time").cast("string"), F.lit("Z")).cast("timestamp")
+    timed = in_window(events).select("user_id", "item_id", "behavior", "event_time", instant.alias("instant"))
+    side = lambda behavior, at: timed.where(F.col("behavior") == behavior).select(
+        F.col("user_id").alias(f"{at}_user"), F.col("item_id").alias(f"{at}_item"), F.col("event_time").alias(f"{at}_at"),
+        F.col("instant").alias(f"{at}_instant")).withWatermark(f"{at}_instant", latest)
+    matches = side("buy", "bought").join(side("pv", "viewed"), F.expr(
+        "bought_user = viewed_user AND bought_item = viewed_item AND viewed_instant < bought_instant "
+        f"AND viewed_instant >= bought_instant - INTERVAL {int(most_hours)} HOURS"))
+    rows = matches.select(F.col("bought_user").alias("user_id"), F.col("bought_item").alias("item_id"), "bought_at", "viewed_at")
+    _drain(rows.writeStream.format("parquet").option("path", out_path), checkpoint)
+    written = events.sparkSession.read.schema(rows.schema).parquet(out_path)
+    return written.groupBy("user_id", "item_id", "bought_at").agg(F.max("viewed_at").alias("viewed_at"))
+
+
 def checkin_probability_stream(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
     counts = parse_checkin_lines(lines).groupBy("user_id", "loc_id").agg(F.count(F.lit(1)).alias("n"))
     table = maintain_aggregate(counts, ["user_id", "loc_id"], target, checkpoint)
@@ -181,6 +206,14 @@ def run_daily_activity_stream(spark, root):
     return daily_activity_stream(_stream(spark, root, "shop_events"), f"{work}/table", f"{work}/checkpoint")
 
 
+def run_viewed_then_bought_stream(spark, root):
+    """Purchases with the latest view of the item in the day before, from the streamed event log. Reads its
+    input from the tables in ``root``.
+    """
+    work = new_work_dir(spark, "viewed-then-bought-stream")
+    return viewed_then_bought_stream(_stream(spark, root, "shop_events"), f"{work}/table", f"{work}/checkpoint")
+
+
 def run_checkin_probability_stream(spark, root):
     """Each user's share of check-ins per location, kept up to date from streamed lines. Reads its
     input from the tables in ``root``.
