@@ -14,7 +14,6 @@ import os
 import re
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidemark.llm.units import UnitEncoder
+from tidemark.llm.workers import keep
 
 SPACE = "▁"  # the mark that stands for a space inside pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -193,7 +193,6 @@ class PieceEncoder:
         return self.library.decode(memoryview(ids).cast("I").tolist())
 
 
-@lru_cache(maxsize=2)
 def _encoder(file_name: str) -> PieceEncoder:
     with open(SparkFiles.get(file_name), "rb") as model:
         return PieceEncoder(model.read())
@@ -215,7 +214,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", column:
 
     @F.pandas_udf(f"n_tokens long, {kept}")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(file_name)
+        encoder = keep(("pieces", file_name), lambda: _encoder(file_name))
         for batch in batches:
             rows = []
             for ids in encoder.encode(batch.tolist()):

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.sampling import held_out, sample_texts
+from tidemark.llm.workers import release
 
 PIECE_BYTES = 1024
 LEVEL = 3
@@ -115,6 +116,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
     """
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release()
         for batch in batches:
             yield pd.Series(model.score(batch.tolist()))
 

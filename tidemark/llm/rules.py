@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.workers import release
+
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capital_words")
@@ -76,6 +78,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: Mapping[str, str] =
 
     @F.pandas_udf(schema)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             yield pd.DataFrame([measure_text(text) for text in batch], columns=list(MEASURES), dtype="int64")
 

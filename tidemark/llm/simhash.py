@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tidemark.llm.workers import release
 from tidemark.operators.components import connected_components
 from tidemark.operators.stage import materialize
 
@@ -50,6 +51,7 @@ def add_fingerprints(docs: DataFrame, text: str = "text", column: str = "fingerp
     """Add the SimHash of each whole text as a long; a column already called ``column`` is replaced."""
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release()
         for batch in batches:
             yield pd.Series([fingerprint(text, shingle_words) for text in batch], dtype="int64")
 

@@ -27,7 +27,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.framed_files import read_files, write_frames
 from tidemark.llm.units import UnitEncoder
+from tidemark.llm.workers import keep
 from tidemark.session import new_work_dir
 
 MAGIC = b"TOKENDAC"
@@ -154,9 +154,7 @@ def _split_units(text: str) -> list[str]:
     return units
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> UnitEncoder:
-    """One encoder per worker, which keeps what it has learned from one task to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
 
@@ -170,7 +168,7 @@ def _encoder(tokenizer_file: str) -> UnitEncoder:
 
 def _encode_segments(tokenizer_file: str, end_id: int, tokens_per_segment: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = keep(("tokens", tokenizer_file), lambda: _encoder(tokenizer_file))
         end = end_id.to_bytes(4, "little")
         doc_ids: list[int] = []
         ids: list[bytes] = []
@@ -240,7 +238,9 @@ def read_token_index(spark, path: str) -> DataFrame:
     files = read_files(spark, path)
     found = files.mapInArrow(_describe, schema)
     sizes = files.mapInArrow(_count, "file string, size long")  # from the segments' headers
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Names hold the partition's number and the file's number within it, both without leading zeros from some size on.
+    number = lambda mark: F.regexp_extract("file", mark + "([0-9]+)", 1).cast("long")
+    before = Window.orderBy(number("^part-"), number("-c")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     return found.join(offsets, "file").select("doc_id", (F.col("start") + F.col("offset")).alias("start"),
                                               "n_tokens", "ids_crc32")
