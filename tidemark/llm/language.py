@@ -10,6 +10,7 @@ by one sparse product with it. A long text is scored in pieces, as its n-grams w
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.sampling import held_out, sample_texts
+from tidemark.llm.workers import release
 
 LONGEST_GRAM = 4
 SLOT_BITS = 18  # n-grams are hashed to 2 ** 18 slots
@@ -31,14 +33,14 @@ SHARPNESS = 6.0  # of the scale that turns regression outputs into scores from 0
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For each code point its lower-case letter, or a space; code points over 65535 count as one letter."""
-    lower = [chr(i).lower()[0] if chr(i).isalpha() else " " for i in range(1 << 16)]
-    return np.array([ord(c) for c in lower], np.uint64)
+    """For each code point its lower-case letter, or a space."""
+    lower = [chr(i).lower()[0] if chr(i).isalpha() else " " for i in range(sys.maxunicode + 1)]
+    return np.fromiter(map(ord, lower), np.uint32, len(lower))
 
 
 def _letter_codes(text: str | None) -> np.ndarray:
     """A text's letters with one space between words and at the ends; empty for a text without letters."""
-    code = _letters()[np.minimum(np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4"), 0xFFFF)]
+    code = _letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")].astype(np.uint64)
     code = np.concatenate([[np.uint64(32)], code, [np.uint64(32)]])
     code = code[np.concatenate([[True], (code[1:] != 32) | (code[:-1] != 32)])]  # runs of spaces become one
     return code if len(code) > 2 else code[:0]
@@ -105,11 +107,13 @@ def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge
         return LanguageModel((), np.zeros((GRAM_SLOTS, 0), np.float32))
     landmarks_per_language = max(1, min(landmarks_per_language, max_landmarks // len(languages)))
     landmarks = examples[examples.groupby("label").cumcount() < landmarks_per_language]["grams"]
-    presence = np.zeros((GRAM_SLOTS, len(landmarks)), np.uint8)
+    presence = np.zeros((GRAM_SLOTS, -(-len(landmarks) // 8)), np.uint8)  # a bit per landmark
     for column, slots in enumerate(landmarks):
-        presence[slots, column] = 1
+        presence[slots, column // 8] |= 128 >> column % 8
     size = np.sqrt([len(slots) for slots in landmarks])
-    similar = lambda texts: np.array([presence[slots].sum(0) / size / np.sqrt(len(slots)) for slots in texts])
+    shared = lambda slots: sum(np.unpackbits(presence[slots[i:i + 8192]], axis=1, count=len(landmarks)).sum(0, dtype=np.int64)
+                               for i in range(0, len(slots), 8192))
+    similar = lambda texts: np.array([shared(slots) / size / np.sqrt(len(slots)) for slots in texts])
     kernel, between = similar(examples["grams"]), similar(landmarks)
     values, vectors = np.linalg.eigh(between)
     kept = values > 1e-6 * values.max()
@@ -121,7 +125,8 @@ def fit_language(examples: pd.DataFrame, landmarks_per_language: int = 40, ridge
     gram_weights = np.zeros((GRAM_SLOTS, len(languages)), np.float32)
     for slots, weights in zip(landmarks, (to_nystroem @ solved) / size[:, None]):
         gram_weights[slots] += weights.astype(np.float32)
-    return LanguageModel(languages, gram_weights)
+    # Every worker holds the matrix; in half precision, 200 languages take 100 MB.
+    return LanguageModel(languages, gram_weights.astype(np.float16))
 
 
 def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
@@ -139,6 +144,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """
     @F.pandas_udf("language string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             yield model.predict(batch.tolist())
 
