@@ -77,25 +77,26 @@ def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def build_record_dictionary(pages: DataFrame, key: str, html: str, records: int = 2000, size: int = 112_640,
                             most_chars: int = 100_000) -> bytes:
-    """A dictionary from at most ``records`` payloads of up to ``most_chars`` characters, drawn by a hash of the key.
+    """A dictionary from the first 8,000 characters of at most ``records`` payloads, drawn by a hash of the key.
 
+    Payloads of over ``most_chars`` characters are no examples. Only the dictionary is learned from parts of pages.
     Empty where they are too few to train on; records are then compressed without one.
     """
     total = pages.count()
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("dictionary")), F.lit(1 << 40))
     share = min(1.0, records / max(total, 1))
     rows = (pages.where((draw < int(share * (1 << 40))) & (F.length(html) <= most_chars))
-            .select(F.col(html).alias("html"), draw.alias("draw")).orderBy("draw", "html").limit(records).collect())
+            .select(F.substring(html, 1, 8000).alias("html"), draw.alias("draw")).orderBy("draw", "html").limit(records).collect())
     example = lambda row: pack_record("0", "2000-01-01T00:00:00Z", 0, None, row["html"].encode("utf-8", "replace"), None)
     try:
-        return zstandard.train_dictionary(size, [example(row)[:8192] for row in rows]).as_bytes()
+        return zstandard.train_dictionary(size, [example(row) for row in rows]).as_bytes()
     except zstandard.ZstdError:
         return b""
 
 
 def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
-                  least_bytes: int = 0) -> None:
-    """Write one record per page under ``path``, a file per partition.
+                  least_bytes: int = 0, file_bytes: int = 32_000_000) -> None:
+    """Write one record per page under ``path``, in files of about ``file_bytes`` bytes that each have the dictionary.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with the largest key is
     written in full, and the others refer to it. A null page has an empty payload. Rows that
@@ -115,15 +116,21 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=data)
-        frames = [DICTIONARY_MAGIC + len(dictionary).to_bytes(4, "little") + dictionary]
+        start = DICTIONARY_MAGIC + len(dictionary).to_bytes(4, "little") + dictionary
+        frames, size = [start], 0
+        whole = lambda: pa.RecordBatch.from_arrays([pa.array([EMPTY_FRAME.encode("latin-1").join(frames)], pa.binary())], ["file"])
         for batch in batches:
             for row in zip(*(batch.column(name).to_pylist() for name in ("key", "url", "html", "first"))):
                 payload = row[2].encode("utf-8", "replace")
                 frames.append(compressor.compress(pack_record(archive, date, row[0], row[1], payload, row[3])))
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
-            frames = []
-
-    write_frames(planned.mapInArrow(compress, "frame binary"), "frame", path, EMPTY_FRAME)
+                size += len(frames[-1])
+                if size >= file_bytes:
+                    yield whole()
+                    frames, size = [start], 0
+        if len(frames) > 1:
+            yield whole()
+
+    write_frames(planned.mapInArrow(compress, "file binary"), "file", path, EMPTY_FRAME, frames_per_file=1)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
