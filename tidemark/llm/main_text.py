@@ -34,6 +34,11 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
+# Parts of a class that say how an element is laid out, not what it is: has-sidebar.
+LAYOUT_NAMES = re.compile(r"(?:has|no|not|with|without|hide|show|is)[_-]", re.I)
+# Ids of sections are often made from their headings; those of page furniture are one of its names and little else.
+SECTION_IDS = re.compile(r"(?:comments?|related|share|newsletter|sidebar|promo|ads?)"
+                         r"(?:[_-]?(?:posts?|articles?|stories|links|list|section|box|area|wrapper|container|\d+))*", re.I)
 # Elements of text, not containers: their ids are often made from the text itself and say nothing about its use.
 TEXT_ELEMENTS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "dt", "figcaption", "caption"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -55,29 +60,47 @@ ENDED_BY = {tag: ({"p"}, (_BLOCKS | _CELLS) - {"p"}) for tag in _BLOCKS} | {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": (_ROWS, {"table"}),
     "option": ({"option"}, {"optgroup", "select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
 } | {tag: (_ROWS | _ROW_GROUPS, {"table"}) for tag in _ROW_GROUPS}
+# Elements that start a line; others that HTML does not know, such as those of formulas, stay within theirs. Names with a
+# hyphen are a page's own elements, which hold whatever a div does.
+STARTS_LINE = _BLOCKS | _CELLS | _ROWS | _ROW_GROUPS | {"html", "body", "li", "dd", "option", "optgroup", "legend", "summary",
+                                                        "datalist", "frameset", "noframes", "select", "tr"}
 SMOOTHING = 1.0  # standard deviation, in lines
 
 
 @dataclass
 class Line:
     holder: int
-    inside: tuple[int, ...]
     furniture: bool
+    named: bool  # stands in an element whose name says that it is page furniture
     tags: int
     parts: list[str] = field(default_factory=list)
     links: int = 0
     plain: bool = False  # has text outside links
 
 
+def _named_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's class, id or role names page furniture."""
+    for name, value in attrs:
+        if not value or name not in ("class", "id", "role"):
+            continue
+        if name == "id" and (tag in TEXT_ELEMENTS or tag == "section"):
+            if tag == "section" and SECTION_IDS.fullmatch(value):
+                return True
+        elif any(FURNITURE_NAMES.search(part) and not LAYOUT_NAMES.match(part) for part in value.split()):
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects the lines of a page; unclosed and stray tags are tolerated."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # open block elements: name, page furniture
+        self.open: list[tuple[str, bool, bool]] = []  # open block elements: name, page furniture, named so
+        self.n_open: Counter[str] = Counter()
         self.holders: list[int] = [0]
-        self.last_holder = 0
-        self.articles: set[int] = set()
+        # Of every holder: what it stands in, the last holder inside it, and the outermost article around it or 0.
+        self.parents, self.lasts, self.articles = [0], [0], [0]
         self.unseen: list[str] = []
         self.lines: list[Line] = []
         self.tags = 0
@@ -91,7 +114,11 @@ class _Lines(HTMLParser):
         if tag in UNSEEN:
             self.unseen.append(tag)
             return
-        if tag in INLINE:
+        if tag == "br":  # white space within a line
+            if not self.fresh:
+                self.lines[-1].parts.append(" ")
+            return
+        if tag in INLINE or not (tag in STARTS_LINE or tag in VOID or "-" in tag):
             if tag == "a":
                 self.link = int(any(name == "href" for name, _ in attrs))
             return
@@ -100,17 +127,17 @@ class _Lines(HTMLParser):
             self._end_before(tag)
         if tag in VOID:
             return
-        naming = ("class", "role") if tag in TEXT_ELEMENTS else ("class", "id", "role")
-        names = " ".join(value for name, value in attrs if name in naming and value)
-        in_article = any(name in ("article", "main") for name, _ in self.open)
-        furniture = (tag in FURNITURE or (tag == "header" and not in_article)
-                     or (tag not in ("body", "html", "main", "article") and bool(FURNITURE_NAMES.search(names))))
-        self.open.append((tag, furniture or bool(self.open and self.open[-1][1])))
+        outer = self.open[-1] if self.open else (tag, False, False)
+        furniture = tag in FURNITURE or (tag == "header" and not (self.n_open["article"] or self.n_open["main"]))
+        named = tag not in ("body", "html", "main", "article") and _named_furniture(tag, attrs)
+        self.open.append((tag, furniture or outer[1], named or outer[2]))
+        self.n_open[tag] += 1
         if tag in HOLDERS:
-            self.last_holder += 1
-            self.holders.append(self.last_holder)
-            if tag in ("article", "main"):
-                self.articles.add(self.last_holder)
+            number, around = len(self.parents), self.articles[self.holders[-1]]
+            self.parents.append(self.holders[-1])
+            self.lasts.append(number)
+            self.articles.append(around or (number if tag in ("article", "main") else 0))
+            self.holders.append(number)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -118,11 +145,13 @@ class _Lines(HTMLParser):
             if tag in self.unseen:
                 del self.unseen[self.unseen.index(tag):]
             return
-        if tag in INLINE:
+        if tag in INLINE or not (tag in STARTS_LINE or "-" in tag):
             if tag == "a":
                 self.link = 0
             return
         self.fresh = True
+        if not self.n_open[tag]:
+            return
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place][0] == tag:
                 self._end_from(place)  # whatever was left open inside ends with it
@@ -131,6 +160,8 @@ class _Lines(HTMLParser):
     def _end_before(self, tag: str) -> None:
         """End the open elements that cannot go on when ``tag`` starts."""
         ended, scope = ENDED_BY[tag]
+        if not any(self.n_open[name] for name in ended):
+            return
         outermost = None
         for place in range(len(self.open) - 1, -1, -1):
             name = self.open[place][0]
@@ -142,9 +173,10 @@ class _Lines(HTMLParser):
             self._end_from(outermost)
 
     def _end_from(self, place: int) -> None:
-        for name, _ in self.open[place:]:
+        for name, _, _ in self.open[place:]:
+            self.n_open[name] -= 1
             if name in HOLDERS:
-                self.holders.pop()
+                self.lasts[self.holders.pop()] = len(self.parents) - 1
         del self.open[place:]
 
     def handle_data(self, data: str) -> None:
@@ -155,7 +187,8 @@ class _Lines(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            self.lines.append(Line(self.holders[-1], tuple(self.holders), bool(self.open and self.open[-1][1]), self.tags))
+            _, furniture, named = self.open[-1] if self.open else ("", False, False)
+            self.lines.append(Line(self.holders[-1], furniture, named, self.tags))
             self.tags, self.fresh = 0, False
         line = self.lines[-1]
         line.parts.append(data)
@@ -185,7 +218,8 @@ def extract_main_text(html: str | None) -> str:
     """The article's blocks in page order, each on a line of its own; empty if the page has none.
 
     Character references are decoded and white space inside a block becomes one space. Text in
-    page furniture is left out: see ``FURNITURE`` and ``FURNITURE_NAMES``. An unclosed script
+    page furniture is left out: see ``FURNITURE`` and ``FURNITURE_NAMES``. Elements may be left open and nested to
+    any depth; the time grows with the page's length. An unclosed script
     hides the rest of the page, as it does in a browser.
     """
     if not html:
@@ -193,27 +227,34 @@ def extract_main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = [line for line in parser.lines if not line.furniture]
-    texts = [" ".join("".join(line.parts).split()) for line in lines]
+    for holder in parser.holders:  # those that the page leaves open
+        parser.lasts[holder] = len(parser.parents) - 1
+    unnamed = [line for line in parser.lines if not line.furniture and not line.named]
+    # A name alone does not empty a page: if there is no text elsewhere, the named elements hold the article.
+    lines = unnamed if any(_text(line) for line in unnamed) else [line for line in parser.lines if not line.furniture]
+    texts = [_text(line) for line in lines]
     if not any(texts):
         return ""
     marked = _marked(np.array([len(text) / (1 + line.tags) for text, line in zip(texts, lines)]))
     # The outermost articles around marked lines, if there are any.
-    articles = {next((holder for holder in line.inside if holder in parser.articles), None)
-                for line, is_marked in zip(lines, marked) if is_marked} - {None}
+    articles = {parser.articles[line.holder] for line, is_marked in zip(lines, marked) if is_marked} - {0}
     if articles:
-        kept = [bool(articles.intersection(line.inside)) for line in lines]
+        kept = [parser.articles[line.holder] in articles for line in lines]
     else:
         menus = _menus(lines)
-        region = _region(lines, texts, marked)
-        if all(region in line.inside for line in lines):
-            region = None  # it is the whole page, menus included
+        region = _region(lines, texts, marked, parser.parents)
+        inside = [region <= line.holder <= parser.lasts[region] for line in lines]
+        if all(inside):  # it is the whole page, menus included
+            inside = [False] * len(lines)
         ends = [place for place, line in enumerate(lines) if marked[place] and line.plain] or [0]
-        kept = [line.holder not in menus or region in line.inside or ends[0] < place < ends[-1]
-                for place, line in enumerate(lines)]
+        kept = [line.holder not in menus or inside[place] or ends[0] < place < ends[-1] for place, line in enumerate(lines)]
     return "\n".join(text for text, is_kept in zip(texts, kept) if text and is_kept)
 
 
+def _text(line: Line) -> str:
+    return " ".join("".join(line.parts).split())
+
+
 def _menus(lines: list[Line]) -> set[int]:
     """The elements that hold several links and no other text."""
     links: Counter[int] = Counter()
@@ -222,13 +263,15 @@ def _menus(lines: list[Line]) -> set[int]:
     return {holder for holder, count in links.items() if count > 1} - {line.holder for line in lines if line.plain}
 
 
-def _region(lines: list[Line], texts: list[str], marked: np.ndarray) -> int:
+def _region(lines: list[Line], texts: list[str], marked: np.ndarray, parents: list[int]) -> int:
     """The lowest element that holds at least half of the marked text."""
-    weight: Counter[int] = Counter()
+    weight = [0] * len(parents)
     for line, text, is_marked in zip(lines, texts, marked):
         if is_marked:
-            weight.update(dict.fromkeys(line.inside, len(text)))
-    return max(holder for holder, size in weight.items() if 2 * size >= weight[0])  # numbers grow inwards
+            weight[line.holder] += len(text)
+    for holder in range(len(parents) - 1, 0, -1):  # numbers grow inwards
+        weight[parents[holder]] += weight[holder]
+    return max(holder for holder, size in enumerate(weight) if 2 * size >= weight[0])
 
 
 def add_main_text(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:
