@@ -658,8 +658,8 @@ def run_ingest_shop_events(spark: SparkSession, root: str) -> DataFrame:
 def shopper_profile(ev: DataFrame) -> DataFrame:
     """The first shopper analysis in one job: profile, interaction statistics, category
     breadth over all events and purchases, top items and categories per behaviour, and
-    the behaviour matrix, as ``(section, record)`` rows. The event log is read once."""
-    ev = tally(ev, "user_id", "item_id", "category_id", "behavior", "date")
+    the behaviour matrix, as ``(section, record)`` rows. Every section reads only its own
+    columns of the log: few events are equal in all of them, so a common tally would be a second log."""
     return report_sections({
         "dataset_profile": dataset_profile(ev),
         "interaction_stats": interaction_stats(ev),
