@@ -59,3 +59,14 @@ def step_score(col: Column, upper_bounds: list[float], scores: list[int], otherw
     for bound, score in zip(upper_bounds, scores, strict=True):
         expr = (F.when(col <= bound, score) if expr is None else expr.when(col <= bound, score))
     return (expr.otherwise(otherwise) if expr is not None else F.lit(otherwise)).cast("int")
+
+
+def log_likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:
+    """Dunning's ratio for two events: how far the count of both together is from chance.
+
+    ``first`` and ``second`` count each event, ``total`` all trials; all are doubles.
+    """
+    cells = [(both, first * second), (first - both, first * (total - second)), (second - both, (total - first) * second),
+             (total - first - second + both, (total - first) * (total - second))]
+    terms = [F.when(observed > 0, observed * F.log(observed * total / expected)).otherwise(0.0) for observed, expected in cells]
+    return 2 * (terms[0] + terms[1] + terms[2] + terms[3])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import decimal_text, round_half_even
+from tidemark.functions.numeric import decimal_text, log_likelihood_ratio, round_half_even
 from tidemark.functions.sketches import approx_distinct
 from tidemark.functions.text import distinct_terms, split_whitespace, words
 from tidemark.operators.broadcast import with_scalars
@@ -138,10 +138,7 @@ def headline_phrases(headlines: DataFrame, stop_terms: DataFrame, least_score: f
         rated = rated.join(pairs.groupBy(word).agg(F.sum("occurrences").cast("double").alias(f"n_{word}")), word)
     n, both = F.col("n"), F.col("occurrences").cast("double")
     first, second = F.col("n_first_word"), F.col("n_second_word")
-    cells = [(both, first * second), (first - both, first * (n - second)), (second - both, (n - first) * second),
-             (n - first - second + both, (n - first) * (n - second))]
-    terms = [F.when(observed > 0, observed * F.log(observed * n / expected)).otherwise(0.0) for observed, expected in cells]
-    return (rated.withColumn("score", 2 * (terms[0] + terms[1] + terms[2] + terms[3]))
+    return (rated.withColumn("score", log_likelihood_ratio(both, first, second, n))
             .where((both * n > first * second) & (F.col("score") >= least_score))
             .select("first_word", "second_word", "occurrences", "score"))
 
