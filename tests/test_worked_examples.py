@@ -104,8 +104,11 @@ def test_revisions_in_later_deliveries_win(spark, tmp_path):
     assert len(batches) == 2
     merged = traffic.merge_revisions(spark, batches, traffic.TRAFFIC_COLUMNS, traffic.TRAFFIC_KEY,
                                      str(tmp_path / "target"))
-    got = sorted((r["foreign_port"], r["passengers_in"], r["freight_in"]) for r in merged.collect())
-    assert got == [("A", 2, None), ("B", 9, 0.0)]
+    at_once = traffic.merge_all_revisions(spark.read.parquet(first, second), traffic.TRAFFIC_COLUMNS, traffic.TRAFFIC_KEY,
+                                          str(tmp_path / "target-at-once"))
+    for result in (merged, at_once):
+        got = sorted((r["foreign_port"], r["passengers_in"], r["freight_in"]) for r in result.collect())
+        assert got == [("A", 2, None), ("B", 9, 0.0)]
 
 
 def test_published_csv_layouts_read_into_the_tables(spark, tmp_path):

@@ -361,16 +361,23 @@ def merge_revisions(spark: SparkSession, batches: list[list[str]], columns: list
     """Apply each delivery (a list of files) in turn to a keyed target; within a delivery
     the row latest in file order wins a key. Returns the target."""
     target = KeyedTable(spark, target_path, keys)
+    for number, files in enumerate(batches):
+        _merge_rows(target, spark.read.parquet(*files), columns, number)
+    return target.read([*columns])
 
-    def load(files: list[str]) -> DataFrame:
-        scan = spark.read.parquet(*files)
-        return scan.select(*columns, source_position(scan).alias("pos"))
 
-    for number, files in enumerate(batches):
-        target.merge(load(files), number, order="pos")
+def merge_all_revisions(scan: DataFrame, columns: list[str], keys: list[str], target_path: str) -> DataFrame:
+    """Apply all files of a table at once to a keyed target; the row latest in file order wins a key.
+    The scan itself tells the order, so the files are never listed outside Spark."""
+    target = KeyedTable(scan.sparkSession, target_path, keys)
+    _merge_rows(target, scan, columns, 0)
     return target.read([*columns])
 
 
+def _merge_rows(target: KeyedTable, scan: DataFrame, columns: list[str], number: int) -> None:
+    target.merge(scan.select(*columns, source_position(scan).alias("pos")), number, order="pos")
+
+
 # ---- whole jobs over a folder of tables -------------------------------------------------------
 
 
@@ -494,19 +501,17 @@ def run_ingest_flight_seats(spark, root):
 
 
 def run_merge_traffic_revisions(spark, root):
-    """Upserts the traffic table's deliveries into a keyed target; latest row per (month, city
+    """Upserts the traffic table's files into a keyed target; latest row per (month, city
     pair) wins. Reads its input from the tables in ``root``.
     """
-    batches = delivery_batches(_traffic(spark, root).inputFiles())
-    return merge_revisions(spark, batches, TRAFFIC_COLUMNS, TRAFFIC_KEY, new_work_dir(spark, "traffic-target"))
+    return merge_all_revisions(_traffic(spark, root), TRAFFIC_COLUMNS, TRAFFIC_KEY, new_work_dir(spark, "traffic-target"))
 
 
 def run_merge_seat_revisions(spark, root):
-    """Upserts the seat table's deliveries into a keyed target; latest row per seat key wins. Reads
+    """Upserts the seat table's files into a keyed target; latest row per seat key wins. Reads
     its input from the tables in ``root``.
     """
-    batches = delivery_batches(_seats(spark, root).inputFiles())
-    return merge_revisions(spark, batches, SEAT_COLUMNS, SEAT_KEY, new_work_dir(spark, "seats-target"))
+    return merge_all_revisions(_seats(spark, root), SEAT_COLUMNS, SEAT_KEY, new_work_dir(spark, "seats-target"))
 
 
 def route_traffic(traffic: DataFrame, seats: DataFrame) -> DataFrame:
