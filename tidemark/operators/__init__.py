@@ -4,12 +4,13 @@ from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.components import connected_components
 from tidemark.operators.merge import KeyedTable
 from tidemark.operators.ordering import number_rows
-from tidemark.operators.setjoin import element_frequency, explode_sets, grid_split, jaccard_pairs, rarity_rank
+from tidemark.operators.setjoin import array_pairs, element_frequency, explode_sets, grid_split, jaccard_pairs, rarity_rank
 from tidemark.operators.stage import materialize
 from tidemark.operators.topk import top_k_per_group
 
 __all__ = [
     "KeyedTable",
+    "array_pairs",
     "connected_components",
     "element_frequency",
     "explode_sets",
