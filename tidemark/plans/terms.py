@@ -17,7 +17,7 @@ from tidemark.functions.sketches import approx_distinct
 from tidemark.functions.text import distinct_terms, split_whitespace, words
 from tidemark.operators.broadcast import with_scalars
 from tidemark.operators.ordering import number_rows
-from tidemark.operators.setjoin import jaccard_pairs
+from tidemark.operators.setjoin import array_pairs
 from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.common import materialize
 from tidemark.sources.parsers import parse_headline_lines, read_stop_words
@@ -154,20 +154,14 @@ def similar_headlines(headlines: DataFrame, stop_terms: DataFrame, tau: float =
         distinct_headlines.select("hid", "year", F.explode(distinct_terms(F.col("text"))).alias("term"))
         .join(stop_terms.select("term"), "term", "left_anti")
     )
-    # A headline's term set is bounded by its line, so it is gathered as an array for
-    # verifying candidate pairs.
-    sets = members.groupBy("hid").agg(F.collect_set("term").alias("term"))
-    pairs = jaccard_pairs(members, None, tau, key="hid", element="term", block=["year"], deduplicate=False,
-                          sets=sets)
-    texts = distinct_headlines.select("hid", "year", "text")
-    joined = (
-        pairs.join(texts.withColumnsRenamed({"hid": "key_a", "text": "t1"}), "key_a")
-        .join(texts.select(F.col("hid").alias("key_b"), F.col("text").alias("t2")), "key_b")
-    )
-    return joined.select(
+    # A headline's term set is bounded by its line, so it is gathered as an array.
+    sets = members.groupBy("hid", "year").agg(F.collect_set("term").alias("terms"))
+    names = distinct_headlines.select("hid", F.col("text").alias("name"))
+    pairs = array_pairs(sets, None, tau, key="hid", elements="terms", block=["year"], names=names)
+    return pairs.select(
         "year",
-        F.least("t1", "t2").alias("text_a"),
-        F.greatest("t1", "t2").alias("text_b"),
+        F.least("name_a", "name_b").alias("text_a"),
+        F.greatest("name_a", "name_b").alias("text_b"),
         round_half_even(F.col("similarity"), 6).alias("similarity"),
     )
 
