@@ -40,6 +40,24 @@ def test_only_steps_in_order_within_a_visit_count(spark):
     assert stages == {(1, "10:00"): 2, (2, "23:40"): 3, (3, "10:00"): 1, (3, "10:30"): 0, (4, "10:00"): 1}
 
 
+def test_steps_within_a_quarter_of_an_hour(spark):
+    """All orders of up to six events, some at the same time, and no window over the events themselves."""
+    kinds = ["pv", "cart", "buy"]
+    visits = {user: [(kinds[user // 3**i % 3], i - (user >> i) % 2) for i in range(6)] for user in range(3**6)}
+    log = _log(spark, [(user, 1, 1, kind, f"11-26 10:0{1 + at}:00") for user, steps in visits.items() for kind, at in steps])
+
+    def reached(steps):
+        views = [at for kind, at in steps if kind == "pv"]
+        intents = [at for kind, at in steps if kind == "cart" and views and at > min(views)]
+        bought = any(kind == "buy" and intents and at > min(intents) for kind, at in steps)
+        return 3 if bought else 2 if intents else 1 if views else 0
+
+    found = journeys.visit_stages(log)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window" in line and "behavior" in line] and "first_view" not in plan
+    assert {r["user_id"]: r["stage"] for r in found.collect()} == {user: reached(steps) for user, steps in visits.items()}
+
+
 def test_long_visits_are_followed_over_many_quarters(spark):
     minutes = lambda i: f"11-26 {8 + i // 3:02d}:{i % 3 * 20:02d}:00"
     rows = [(1, 1, 1, "pv", minutes(i)) for i in range(20)]

@@ -25,27 +25,32 @@ def visit_stages(events: DataFrame) -> DataFrame:
 
     A very active user is not sorted in one task. Each quarter of an hour is first reduced to the
     stage it leads to from every stage that it may be entered at; a user's quarters, few in
-    number, are then put in order and followed.
+    number, are then put in order and followed. First and last times of each kind of event, combined
+    before the shuffle, tell this for nearly every quarter. Only where carts or favourites lie both
+    before the first view and after the last purchase, those in between are looked up.
     """
     time = F.col("event_time")
     is_view, is_intent, is_buy = F.col("behavior") == "pv", F.col("behavior").isin("cart", "fav"), F.col("behavior") == "buy"
     quarter = ["user_id", "day", "slice"]
-    in_quarter = Window.partitionBy(*quarter)
     sliced = events.select(
         "user_id", "event_time", "behavior", F.to_date(time).alias("day"),
         (F.hour(time) * (60 // SLICE_MINUTES) + F.floor(F.minute(time) / SLICE_MINUTES)).alias("slice"))
-    viewed = sliced.withColumn("first_view", F.min(F.when(is_view, time)).over(in_quarter))
-    quarters = viewed.groupBy(*quarter).agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.min("first_view").alias("view"),
-        F.min(F.when(is_intent, time)).alias("intent"), F.max(F.when(is_buy, time)).alias("buy"),
-        F.min(F.when(is_intent & (time > F.col("first_view")), time)).alias("intent_after_view"))
-    bought_after = lambda intent: F.coalesce(F.col("buy") > F.col(intent), F.lit(False))
-    reached = lambda intent, before: F.when(bought_after(intent), 3).when(F.col(intent).isNotNull(), 2).otherwise(before)
-    steps = quarters.select(
+    quarters = materialize(sliced.groupBy(*quarter).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.min(F.when(is_view, time)).alias("view"),
+        F.min(F.when(is_intent, time)).alias("intent"), F.max(F.when(is_intent, time)).alias("last_intent"),
+        F.max(F.when(is_buy, time)).alias("buy")), "visit-quarters")
+    holds = lambda condition: F.coalesce(condition, F.lit(False))
+    view, intent, last_intent, buy = (F.col(name) for name in ("view", "intent", "last_intent", "buy"))
+    unclear = holds((intent <= view) & (view < buy) & (buy <= last_intent))
+    between = (sliced.where(is_intent).join(quarters.where(unclear).select(*quarter, "view", "buy"), quarter)
+               .where((time > view) & (time < buy)).select(*quarter).distinct().withColumn("found", F.lit(True)))
+    # In all other quarters the first or the last cart or favourite lies between view and purchase, or none does.
+    clear = quarters.where(~unclear).withColumn("found", holds(((intent > view) & (intent < buy)) | ((last_intent > view) & (last_intent < buy))))
+    steps = clear.unionByName(quarters.where(unclear).join(between, quarter, "left")).select(
         "user_id", "first", "last",
-        reached("intent_after_view", F.when(F.col("view").isNotNull(), 1).otherwise(0)).alias("from_0"),
-        reached("intent", F.lit(1)).alias("from_1"),
-        F.when(F.col("buy").isNotNull(), 3).otherwise(2).alias("from_2"))
+        F.when(holds(F.col("found")), 3).when(last_intent > view, 2).when(view.isNotNull(), 1).otherwise(0).alias("from_0"),
+        F.when(buy > intent, 3).when(intent.isNotNull(), 2).otherwise(1).alias("from_1"),
+        F.when(buy.isNotNull(), 3).otherwise(2).alias("from_2"))
     in_order = Window.partitionBy("user_id").orderBy("first")
     pause = F.expr(f"INTERVAL {VISIT_GAP_MINUTES} MINUTES")
     begins = F.coalesce(F.col("first") > F.lag("last").over(in_order) + pause, F.lit(True))
