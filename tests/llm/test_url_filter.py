@@ -6,8 +6,6 @@ import math
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tidemark.llm.url_filter import LONGEST, PRIOR, START, _difference, _learn, judge_urls, page_verdicts
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "shop.org/"))
@@ -56,11 +54,22 @@ def test_model_equals_a_plain_one(spark):
     word = lambda letters: "".join(draw.choice(letters) for _ in range(draw.randrange(3, 9)))
     examples = [(START * (LONGEST - 1) + word("abcde") + ".org/" + word("abcde"), False) for _ in range(60)]
     examples += [(START * (LONGEST - 1) + word("abxyz") + ".org/" + word("axyz"), True) for _ in range(40)]
-    model = _learn(spark.createDataFrame(examples, "address string, rejected boolean"))
+    model = _learn(spark.createDataFrame([(*example, 1) for example in examples], "address string, rejected boolean, n long"))
     tested = [text for text, _ in examples[::9]] + [START * (LONGEST - 1) + "abxc.org/dea", START * (LONGEST - 1) + "qqq"]
-    rows = spark.createDataFrame([(text,) for text in tested], "address string").select("address", _difference(F.col("address"), model).alias("x"))
-    for row in rows.collect():
-        assert abs(row["x"] - _plain_difference(row["address"], examples)) < 0.1, row  # numbers are kept in steps of a third
+    rows = _difference(spark.createDataFrame([(text,) for text in set(tested)], "address string"), model).collect()
+    assert {row["address"] for row in rows} == set(tested)
+    for row in rows:
+        assert abs(row["x"] - _plain_difference(row["address"], examples)) < 1e-6, row
+
+
+def test_rare_grams_count_beside_very_many_others(spark):
+    draw = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789-"
+    examples = [(START * (LONGEST - 1) + "".join(draw.choices(letters, k=12)), i % 3 == 0) for i in range(6000)]
+    model = _learn(spark.createDataFrame([(*example, 1) for example in examples], "address string, rejected boolean, n long"))
+    assert model.count() > 1 << 17
+    for row in _difference(spark.createDataFrame(examples[:6], "address string, rejected boolean"), model).collect():
+        assert abs(row["x"] - _plain_difference(row["address"], examples)) < 1e-6, row
 
 
 def test_addresses_without_a_rule_follow_what_they_look_like(spark):
