@@ -102,3 +102,13 @@ def test_purchases_find_views_that_arrive_later_and_after_a_restart(spark, tmp_p
         found = incremental.viewed_then_bought_stream(incremental.read_stream(spark, source), str(tmp_path / "out"), str(tmp_path / "state"))
     times = found.select("user_id", "item_id", F.date_format("bought_at", "dd HH:mm"), F.date_format("viewed_at", "dd HH:mm"))
     assert _rows(times) == [(1, 1, "26 10:00", "26 09:00"), (1, 1, "26 11:00", "26 10:00")]
+
+
+def test_matching_views_keeps_few_entries_for_many_events(spark, tmp_path):
+    start = dt.datetime(2017, 11, 26, 8)
+    # Made-up events: one shopper looks at 60 items and then buys them.
+    rows = [(1, i, 1, kind, start + dt.timedelta(minutes=i + wait)) for i in range(60) for kind, wait in (("pv", 0), ("buy", 90))]
+    spark.createDataFrame(rows, "user_id long, item_id long, category_id long, behavior string, event_time timestamp_ntz").write.parquet(str(tmp_path / "in"))
+    found = incremental.viewed_then_bought_stream(incremental.read_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "state"))
+    assert {(r["item_id"], r["viewed_at"]) for r in found.collect()} == {(i, start + dt.timedelta(minutes=i)) for i in range(60)}
+    assert spark.read.format("statestore").load(str(tmp_path / "state")).count() <= 2 * incremental.ITEM_SHARES

@@ -57,6 +57,9 @@ def _drain(writer, checkpoint: str) -> None:
 
 # Micro-batches between snapshots of a maintained table.
 DEFAULT_COMPACT_EVERY = 100
+# Events that are matched with each other are kept together by stretches of time and shares of the items.
+STRETCH_HOURS = 72
+ITEM_SHARES = 4
 
 
 def maintain_aggregate(aggregated: DataFrame, keys: list[str], target_path: str, checkpoint: str,
@@ -134,22 +137,30 @@ def viewed_then_bought_stream(events: DataFrame, out_path: str, checkpoint: str,
 
     A view counts if it is earlier than the purchase by at most ``most_hours``. Rows may arrive in any
     order, up to ``latest`` behind the newest one; then views and purchases that nothing can match
-    any more are forgotten. A match is written as soon as both rows are there, exactly once through
-    the file sink's commit log. A later view may still add a better match, so the latest one is chosen
-    when the table is read.
+    any more are forgotten. The state has one entry for a shopper's events of some days in a share of the items,
+    not one for each event. These stretches overlap by ``most_hours``, so a purchase is in one with all its views.
+    A late view may add a better match, so the latest one is chosen when the table is read.
     """
     # Watermarks need instants; the stored local times are taken as such, without a time-zone shift.
     instant = F.concat(F.col("event_time").cast("string"), F.lit("Z")).cast("timestamp")
-    timed = in_window(events).select("user_id", "item_id", "behavior", "event_time", instant.alias("instant"))
-    side = lambda behavior, at: timed.where(F.col("behavior") == behavior).select(
-        F.col("user_id").alias(f"{at}_user"), F.col("item_id").alias(f"{at}_item"), F.col("event_time").alias(f"{at}_at"),
-        F.col("instant").alias(f"{at}_instant")).withWatermark(f"{at}_instant", latest)
-    matches = side("buy", "bought").join(side("pv", "viewed"), F.expr(
-        "bought_user = viewed_user AND bought_item = viewed_item AND viewed_instant < bought_instant "
-        f"AND viewed_instant >= bought_instant - INTERVAL {int(most_hours)} HOURS"))
-    rows = matches.select(F.col("bought_user").alias("user_id"), F.col("bought_item").alias("item_id"), "bought_at", "viewed_at")
-    _drain(rows.writeStream.format("parquet").option("path", out_path), checkpoint)
-    written = events.sparkSession.read.schema(rows.schema).parquet(out_path)
+    timed = in_window(events).where(F.col("behavior").isin("pv", "buy")).withColumn("instant", instant).withWatermark("instant", latest)
+    stretch = F.window("instant", f"{STRETCH_HOURS + int(most_hours)} hours", f"{STRETCH_HOURS} hours")
+    kept = timed.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_SHARES)).alias("share"), stretch.alias("stretch")).agg(
+        F.collect_set(F.struct("item_id", "behavior", "event_time")).alias("events"))
+    of = lambda behavior: F.filter("events", lambda event: event["behavior"] == behavior)
+    earliest = lambda bought: bought["event_time"] - F.expr(f"INTERVAL {int(most_hours)} HOURS")
+    views = lambda bought: F.filter("views", lambda view: (view["item_id"] == bought["item_id"]) & (
+        view["event_time"] < bought["event_time"]) & (view["event_time"] >= earliest(bought)))
+    matches = kept.select("user_id", of("buy").alias("purchases"), of("pv").alias("views")).where(F.size("purchases") > 0).select(
+        "user_id", F.explode(F.transform("purchases", lambda bought: F.struct(
+            bought["item_id"].alias("item_id"), bought["event_time"].alias("bought_at"),
+            F.array_max(F.transform(views(bought), lambda view: view["event_time"])).alias("viewed_at")))).alias("match"))
+    rows = matches.select("user_id", "match.*").where("viewed_at is not null")
+    spark = events.sparkSession
+    target = KeyedTable(spark, out_path, ["user_id", "item_id", "bought_at"])
+    _drain(rows.writeStream.outputMode("update").foreachBatch(target.merge), checkpoint)
+    # With the schema given, a table without a match reads as empty.
+    written = spark.read.schema(rows.schema).parquet(out_path) if target.exists() else spark.createDataFrame([], rows.schema)
     return written.groupBy("user_id", "item_id", "bought_at").agg(F.max("viewed_at").alias("viewed_at"))
 
 
