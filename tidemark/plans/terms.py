@@ -155,7 +155,7 @@ def similar_headlines(headlines: DataFrame, stop_terms: DataFrame, tau: float =
         .join(stop_terms.select("term"), "term", "left_anti")
     )
     # A headline's term set is bounded by its line, so it is gathered as an array.
-    sets = members.groupBy("hid", "year").agg(F.collect_set("term").alias("terms"))
+    sets = materialize(members.groupBy("hid", "year").agg(F.collect_set("term").alias("terms")), "headline-terms")
     names = distinct_headlines.select("hid", F.col("text").alias("name"))
     pairs = array_pairs(sets, None, tau, key="hid", elements="terms", block=["year"], names=names)
     return pairs.select(
