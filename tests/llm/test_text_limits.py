@@ -6,8 +6,12 @@ import os
 import random
 import shutil
 import sys
+import time
 
+import numpy as np
 import pandas as pd
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from tidemark.llm import decontaminate, language, pieces, token_files, web_archive
 from tidemark.llm.units import UnitEncoder
@@ -58,6 +62,35 @@ def test_texts_without_spaces_are_not_remembered():
     assert sum(map(len, encoder.units.known)) < 100
 
 
+def test_new_words_cost_less_than_texts_of_their_own(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = token_files._encoder(path), Tokenizer.from_file(path)
+    draw = random.Random(4)
+    ours, plain = [], []
+    for _ in range(5):
+        words = list({"".join(draw.choices("etaoinshré", k=draw.randrange(6, 14))) for _ in range(10_000)})
+        start = time.process_time()
+        [found] = encoder.ids([" " + " ".join(words)])
+        between = time.process_time()
+        want = [i for one in tokenizer.encode_batch_fast([f" {word}" for word in words]) for i in one.ids]
+        ours.append(between - start)
+        plain.append(time.process_time() - between)
+        assert np.frombuffer(found, "<u4").tolist() == want
+    assert min(ours) < 0.8 * min(plain)
+
+
+def test_units_keep_what_a_tokenizer_does_before_its_model(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    units = ["The", " Quay", "'s", " 12", "...", "\n", "  ", " Überfahrt", " 日本語", "<|endoftext|>"]
+    lower, added, space = (Tokenizer.from_file(path) for _ in range(3))
+    lower.normalizer = Lowercase()
+    added.add_tokens(["Quay"])
+    space.add_tokens([" "])
+    for tokenizer in [Tokenizer.from_file(path), lower, added, space]:
+        found = token_files._unit_encoding(tokenizer)(units)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(unit).ids for unit in units]
+
+
 def test_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
     """Names as a job of more than 100,000 tasks gives them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

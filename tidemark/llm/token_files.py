@@ -22,11 +22,11 @@ A file is a row of segments, each followed by ``MARK``. All numbers are little-e
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
-import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm.framed_files import read_files, write_frames
 from tidemark.llm.units import UnitEncoder
@@ -44,6 +45,7 @@ MAGIC = b"TOKENDAC"
 MARK = "SEGMENT\n"
 BLOCK = 512
 NO_DOC_ID = -(1 << 63)  # stands for a null doc_id
+REMEMBERED_BYTES = 160_000_000  # of a worker's known units, some 800,000 words
 
 
 def _level(codes: np.ndarray, goes_on: np.ndarray) -> bytes:
@@ -154,16 +156,48 @@ def _split_units(text: str) -> list[str]:
     return units
 
 
-def _encoder(tokenizer_file: str) -> UnitEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
+# Letters, digits or signs alone, which a byte-level pre-tokenizer never divides.
+_WORD = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-/:-@\[-`{-~]+)")
+
+
+def _byte_signs() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    signs = set(ByteLevel.alphabet())
+    others = iter(sorted(sign for sign in signs if ord(sign) > 255))
+    return "".join(chr(byte) if chr(byte) in signs else next(others) for byte in range(256))
+
+
+def _unit_encoding(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """A function that gives the ids of units, each encoded as a text of its own.
 
-    def encode(units: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(units), 10_000):  # the library's results are large
-            for found in tokenizer.encode_batch_fast(units[i:i + 10_000], add_special_tokens=False):
-                yield struct.pack(f"<{len(ids := found.ids)}I", *ids)
+    Words go straight to the tokenizer's model, which spares most of the time that a short text takes. Other units go
+    through the whole tokenizer, and so do all if it changes texts first or has added tokens that words can hold.
+    """
+    model, signs = tokenizer.model, _byte_signs()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    changes = tokenizer.normalizer is not None or tokenizer.pre_tokenizer.pre_tokenize_str("a")[0][0] != "a"
+    whole = changes or " " in added or any(map(_WORD.fullmatch, added))
+    packed = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values(), default=0) + 1)]
+
+    def encode(units: list[str]) -> list[bytes]:
+        words = [] if whole else list(filter(_WORD.fullmatch, units))
+        spelt = codecs.charmap_decode("\n".join(words).encode(), "strict", signs)[0].split(signs[ord("\n")])
+        found = {word: b"".join([packed[token.id] for token in model.tokenize(spelling)])
+                 for word, spelling in zip(words, spelt)}
+        rest = [unit for unit in units if unit not in found]
+        for unit, encoding in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            found[unit] = b"".join([packed[i] for i in encoding.ids])
+        return [found[unit] for unit in units]
+
+    return encode
 
-    return UnitEncoder(_split_units, encode)
+
+def _encoder(tokenizer_file: str) -> UnitEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    encode = _unit_encoding(Tokenizer.from_file(SparkFiles.get(tokenizer_file)))
+    at_once = 10_000  # the library's results are large
+    return UnitEncoder(_split_units, lambda units: (
+        ids for i in range(0, len(units), at_once) for ids in encode(units[i:i + at_once])), REMEMBERED_BYTES)
 
 
 def _encode_segments(tokenizer_file: str, end_id: int, tokens_per_segment: int):
@@ -175,7 +209,7 @@ def _encode_segments(tokenizer_file: str, end_id: int, tokens_per_segment: int):
         size = 0
         packed = lambda: pa.RecordBatch.from_arrays([pa.array([pack_segment(doc_ids, ids)], pa.binary())], ["segment"])
         for batch in batches:
-            texts = (text or "" for text in batch.column("text").to_pylist())
+            texts = (text.as_py() or "" for text in batch.column("text"))
             for key, found in zip(batch.column("doc_id").to_pylist(), encoder.ids(texts)):
                 doc_ids.append(NO_DOC_ID if key is None else key)
                 ids.append(found + end)
