@@ -104,6 +104,21 @@ def test_purchases_find_views_that_arrive_later_and_after_a_restart(spark, tmp_p
     assert _rows(times) == [(1, 1, "26 10:00", "26 09:00"), (1, 1, "26 11:00", "26 10:00")]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Lord_Howe"])
+def test_local_times_become_instants_without_a_shift_or_text(spark, zone):
+    """Also hours that the time zone leaves out or repeats."""
+    usual = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = spark.sql("SELECT explode(sequence(TIMESTAMP_NTZ'2017-03-01 00:00:00.75', TIMESTAMP_NTZ'2017-12-04', INTERVAL 29 MINUTES)) AS t")
+        instants = times.select("t", incremental.local_instant("t").alias("instant"))
+        shifted = instants.where("unix_seconds(instant) <> unix_seconds(CAST(concat(CAST(t AS STRING), 'Z') AS TIMESTAMP)) OR instant IS NULL")
+        assert instants.count() > 10_000 and shifted.count() == 0
+        assert "as string" not in instants._jdf.queryExecution().optimizedPlan().toString().lower()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", usual)
+
+
 def test_matching_views_keeps_few_entries_for_many_events(spark, tmp_path):
     start = dt.datetime(2017, 11, 26, 8)
     # Made-up events: one shopper looks at 60 items and then buys them.

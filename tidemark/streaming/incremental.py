@@ -9,7 +9,7 @@ batch a no-op, and the final table resolves every key to its newest value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,6 +131,11 @@ def daily_activity_stream(events: DataFrame, target: str, checkpoint: str) -> Da
     )
 
 
+def local_instant(time: str) -> Column:
+    """The whole second of a stored local time as an instant, without a time-zone shift."""
+    return F.timestamp_seconds(F.unix_timestamp(time))
+
+
 def viewed_then_bought_stream(events: DataFrame, out_path: str, checkpoint: str, most_hours: int = 24,
                               latest: str = "9 days") -> DataFrame:
     """``(user_id, item_id, bought_at, viewed_at)``: purchases with the shopper's latest view of the item before them.
@@ -141,9 +146,9 @@ def viewed_then_bought_stream(events: DataFrame, out_path: str, checkpoint: str,
     not one for each event. These stretches overlap by ``most_hours``, so a purchase is in one with all its views.
     A late view may add a better match, so the latest one is chosen when the table is read.
     """
-    # Watermarks need instants; the stored local times are taken as such, without a time-zone shift.
-    instant = F.concat(F.col("event_time").cast("string"), F.lit("Z")).cast("timestamp")
-    timed = in_window(events).where(F.col("behavior").isin("pv", "buy")).withColumn("instant", instant).withWatermark("instant", latest)
+    # Watermarks need instants. Whole seconds are enough, as the stretches begin and end at full hours.
+    timed = in_window(events).where(F.col("behavior").isin("pv", "buy")).withColumn(
+        "instant", local_instant("event_time")).withWatermark("instant", latest)
     stretch = F.window("instant", f"{STRETCH_HOURS + int(most_hours)} hours", f"{STRETCH_HOURS} hours")
     kept = timed.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_SHARES)).alias("share"), stretch.alias("stretch")).agg(
         F.collect_set(F.struct("item_id", "behavior", "event_time")).alias("events"))
