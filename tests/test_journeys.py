@@ -119,6 +119,22 @@ def test_local_times_become_instants_without_a_shift_or_text(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", usual)
 
 
+def test_views_are_matched_row_by_row(spark):
+    """Within the day before the purchase, of the same item, and without functions that run over arrays uncompiled."""
+    log = _log(spark, [(1, 1, 1, "buy", "11-27 10:00:00"), (1, 1, 1, "pv", "11-26 10:00:00"), (1, 1, 1, "pv", "11-27 09:00:00"),
+                       (1, 1, 1, "pv", "11-26 09:59:59"), (1, 1, 1, "pv", "11-27 10:00:00"), (1, 2, 1, "pv", "11-27 09:00:00"),
+                       (1, None, 1, "buy", "11-27 10:00:00"), (1, None, 1, "pv", "11-27 09:30:00"), (2, 1, 1, "pv", "11-27 09:30:00"),
+                       (None, 1, 1, "buy", "11-27 10:00:00"), (None, 1, 1, "pv", "11-27 09:45:00")])
+    kept = log.groupBy("user_id").agg(F.collect_set(F.struct("item_id", "behavior", "event_time")).alias("events"))
+    found = incremental.views_before_purchases(kept, 24)
+    time = lambda name: F.date_format(name, "dd HH:mm")
+    assert {tuple(r) for r in found.select("user_id", "item_id", time("viewed_at")).collect()} == {
+        (1, 1, "26 10:00"), (1, 1, "27 09:00"), (None, 1, "27 09:45")}
+    assert {tuple(r) for r in incremental.latest_views(found).select("user_id", time("viewed_at")).collect()} == {
+        (1, "27 09:00"), (None, "27 09:45")}
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_matching_views_keeps_few_entries_for_many_events(spark, tmp_path):
     start = dt.datetime(2017, 11, 26, 8)
     # Made-up events: one shopper looks at 60 items and then buys them.

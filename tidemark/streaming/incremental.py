@@ -136,6 +136,22 @@ def local_instant(time: str) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(time))
 
 
+def views_before_purchases(kept: DataFrame, most_hours: int) -> DataFrame:
+    """``(user_id, item_id, bought_at, viewed_at)``: each purchase among a row's ``events`` with each view that counts for it."""
+    bought_at, viewed_at = F.col("bought.event_time"), F.col("viewed.event_time")
+    bought = kept.select("user_id", "events", F.explode("events").alias("bought")).where("bought.behavior = 'buy'")
+    # Items are compared first: that is cheap and leaves few pairs.
+    return bought.select("user_id", "bought", F.explode("events").alias("viewed")).where(
+        (F.col("viewed.item_id") == F.col("bought.item_id")) & (F.col("viewed.behavior") == "pv")
+        & (viewed_at < bought_at) & (viewed_at >= bought_at - F.expr(f"INTERVAL {most_hours} HOURS"))
+    ).select("user_id", "bought.item_id", bought_at.alias("bought_at"), viewed_at.alias("viewed_at"))
+
+
+def latest_views(found: DataFrame) -> DataFrame:
+    """The latest view of each purchase."""
+    return found.groupBy("user_id", "item_id", "bought_at").agg(F.max("viewed_at").alias("viewed_at"))
+
+
 def viewed_then_bought_stream(events: DataFrame, out_path: str, checkpoint: str, most_hours: int = 24,
                               latest: str = "9 days") -> DataFrame:
     """``(user_id, item_id, bought_at, viewed_at)``: purchases with the shopper's latest view of the item before them.
@@ -152,21 +168,14 @@ def viewed_then_bought_stream(events: DataFrame, out_path: str, checkpoint: str,
     stretch = F.window("instant", f"{STRETCH_HOURS + int(most_hours)} hours", f"{STRETCH_HOURS} hours")
     kept = timed.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_SHARES)).alias("share"), stretch.alias("stretch")).agg(
         F.collect_set(F.struct("item_id", "behavior", "event_time")).alias("events"))
-    of = lambda behavior: F.filter("events", lambda event: event["behavior"] == behavior)
-    earliest = lambda bought: bought["event_time"] - F.expr(f"INTERVAL {int(most_hours)} HOURS")
-    views = lambda bought: F.filter("views", lambda view: (view["item_id"] == bought["item_id"]) & (
-        view["event_time"] < bought["event_time"]) & (view["event_time"] >= earliest(bought)))
-    matches = kept.select("user_id", of("buy").alias("purchases"), of("pv").alias("views")).where(F.size("purchases") > 0).select(
-        "user_id", F.explode(F.transform("purchases", lambda bought: F.struct(
-            bought["item_id"].alias("item_id"), bought["event_time"].alias("bought_at"),
-            F.array_max(F.transform(views(bought), lambda view: view["event_time"])).alias("viewed_at")))).alias("match"))
-    rows = matches.select("user_id", "match.*").where("viewed_at is not null")
+    rows = views_before_purchases(kept, int(most_hours))
     spark = events.sparkSession
     target = KeyedTable(spark, out_path, ["user_id", "item_id", "bought_at"])
-    _drain(rows.writeStream.outputMode("update").foreachBatch(target.merge), checkpoint)
+    _drain(rows.writeStream.outputMode("update").foreachBatch(
+        lambda found, batch_id: target.merge(latest_views(found), batch_id)), checkpoint)
     # With the schema given, a table without a match reads as empty.
     written = spark.read.schema(rows.schema).parquet(out_path) if target.exists() else spark.createDataFrame([], rows.schema)
-    return written.groupBy("user_id", "item_id", "bought_at").agg(F.max("viewed_at").alias("viewed_at"))
+    return latest_views(written)
 
 
 def checkin_probability_stream(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
